@@ -89,6 +89,7 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_column: str) -> Dat
     complete = df.where(key_complete(keys))
     latest = complete.groupBy(*[col(k) for k in keys]).agg(F.max(col(order_column)).alias(order_column))
     kept = complete.join(latest, on=[*keys, order_column], how="left_semi").distinct()
+    kept = kept.select(*[col(c) for c in df.columns])
     return kept.unionByName(null_key_rows(df, keys))
 
 

@@ -50,7 +50,8 @@ def snapshots_at(agents: DataFrame, which: str) -> DataFrame:
         picked = bounds.where(F.col("latest") > F.col("first")).select("agent_id", F.col("latest").alias(SNAPSHOT))
     else:
         raise ValueError("which must be 'first' or 'latest'")
-    return agents.join(picked, on=["agent_id", SNAPSHOT], how="left_semi")
+    kept = agents.join(picked, on=["agent_id", SNAPSHOT], how="left_semi")
+    return kept.select(*[col(c) for c in agents.columns])
 
 
 def _agents(spark: SparkSession, params: dict) -> DataFrame:
