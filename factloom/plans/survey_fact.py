@@ -73,9 +73,9 @@ SELECT answer_id, protocol_no, channel_code, answered_at, nps_score, csat_score,
        answered_at AS tbl_crt_dttm, answered_at AS tbl_updt_dttm
 FROM survey_answers
 """
-_FACT_REFERENCE = with_surrogate_key_sql(_EXTRACT_REFERENCE, SURVEY_KEY, SURVEY_SK)
+FACT_REFERENCE_SQL = with_surrogate_key_sql(_EXTRACT_REFERENCE, SURVEY_KEY, SURVEY_SK)
 SURVEY_FACT_INCREMENTAL_LOAD_REFERENCE_SQL = f"""
-WITH e AS ({_FACT_REFERENCE}),
+WITH e AS ({FACT_REFERENCE_SQL}),
 t0 AS (SELECT * FROM e WHERE tbl_crt_dttm < TIMESTAMP '{FIRST_LOAD_CUTOFF}')
 SELECT * FROM t0
 UNION ALL
