@@ -30,6 +30,13 @@ class BatchLedger:
         self.spark = spark
         self.path = path.rstrip("/")
 
+    def ensure(self) -> None:
+        """Create the ledger folder (empty) when the stream first starts."""
+        try:
+            self.spark.read.schema(LEDGER_SCHEMA).parquet(self.path)
+        except AnalysisException:
+            self.spark.createDataFrame([], LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
+
     def has(self, batch_id: int) -> bool:
         try:
             rows = self.spark.read.schema(LEDGER_SCHEMA).parquet(self.path)

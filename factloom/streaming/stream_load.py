@@ -104,6 +104,7 @@ def start_stream_append(
 ) -> StreamingQuery:
     """Start the streaming incremental load; the target table must exist."""
     ledger = f"{checkpoint_location.rstrip('/')}/ledger"
+    BatchLedger(stream.sparkSession, ledger).ensure()
     return _start(stream, AppendNewKeys(spec, prepare, order_columns, ledger), checkpoint_location, trigger, name)
 
 
@@ -119,4 +120,5 @@ def start_stream_merge(
 ) -> StreamingQuery:
     """Start the streaming merge; the target table must exist."""
     ledger = f"{checkpoint_location.rstrip('/')}/ledger"
+    BatchLedger(stream.sparkSession, ledger).ensure()
     return _start(stream, MergeLatest(spec, prepare, order_column, ledger, null_safe), checkpoint_location, trigger, name)

@@ -99,6 +99,7 @@ class FirstAnswerPerKey:
 def start_survey_stream(spark: SparkSession, stream: DataFrame, target: str, checkpoint: str, trigger: dict | None = None):
     fn = FirstAnswerPerKey(survey_fact_spec(target), lambda b: survey_rows(b.sparkSession, b), checkpoint)
     fn.freeze_target_keys(spark)
+    BatchLedger(spark, fn.ledger_path).ensure()
     writer = stream.writeStream.foreachBatch(fn).option("checkpointLocation", f"{checkpoint.rstrip('/')}/progress")
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
