@@ -122,3 +122,21 @@ FROM t LEFT JOIN s ON t.agent_id = s.agent_id
 UNION ALL
 SELECT * FROM s WHERE NOT EXISTS (SELECT 1 FROM t WHERE t.agent_id = s.agent_id)
 """
+
+
+def customer_shared_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer documents registered under two or more customer ids, which then share one customer_sk."""
+    customers = read_source_tables(spark, ("service_customers",), source_dir)["service_customers"]
+    per_doc = customers.where(col("customer_doc").isNotNull()).groupBy("customer_doc").agg(
+        F.count(F.lit(1)).alias("customer_ids"), F.min("customer_id").alias("first_customer_id"), F.max("customer_id").alias("last_customer_id")
+    )
+    keyed = with_surrogate_key(per_doc.where(F.col("customer_ids") >= 2), ("customer_doc",), CUSTOMER_SK)
+    return keyed
+
+
+CUSTOMER_SHARED_DOCUMENTS_REFERENCE_SQL = with_surrogate_key_sql(
+    """SELECT customer_doc, count(*) AS customer_ids, min(customer_id) AS first_customer_id, max(customer_id) AS last_customer_id
+FROM service_customers WHERE customer_doc IS NOT NULL GROUP BY customer_doc HAVING count(*) >= 2""",
+    ("customer_doc",),
+    CUSTOMER_SK,
+)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from factloom.functions.keys import with_surrogate_key
+from factloom.operators.records import new_records
 from factloom.plans.common import new_workspace, parquet_table, run_in, window
 from factloom.plans.jobs import register_job
 from factloom.plans.loads import AUDIT_COLUMNS, LoadSpec, full_load, incremental_load
@@ -85,3 +86,16 @@ SELECT * FROM e WHERE NOT EXISTS (
 SURVEY_SURROGATE_KEY_REFERENCE_SQL = with_surrogate_key_sql(
     "SELECT * FROM survey_answers", ("answer_id", "answered_at"), "answer_sk"
 )
+
+
+def survey_orphan_answers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Answers about contacts that never appear in the contact extract (they still load)."""
+    answers = parquet_table(spark, source_dir, "survey_answers")
+    contacts = parquet_table(spark, source_dir, "service_contacts")
+    return new_records(answers, contacts, SURVEY_KEY)
+
+
+SURVEY_ORPHAN_ANSWERS_REFERENCE_SQL = """
+SELECT * FROM survey_answers AS a WHERE NOT EXISTS (
+  SELECT 1 FROM service_contacts AS c WHERE c.protocol_no = a.protocol_no AND c.channel_code = a.channel_code)
+"""
