@@ -102,3 +102,18 @@ def test_late_survey_answer_replaces_later_one(spark, workspace):
     start_survey_stream(spark, stream, target, f"{checkpoint_root(spark)}/test-ckpt-{uuid.uuid4().hex}").awaitTermination()
     spark.catalog.refreshTable(target)
     assert sorted(r.answer_id for r in spark.table(target).collect()) == [2, 3, 4, 6]
+
+
+def test_stream_merge_equals_batch_merge_of_the_same_batch(spark, data_dir):
+    from factloom.operators.merge import merge_result
+    from factloom.operators.records import latest_per_key
+    from factloom.plans.contact_fact import _keyed_extract
+    from factloom.streaming.contact_stream import contact_fact_stream_merge
+
+    src = f"{data_dir}/sf0.001"
+    streamed = contact_fact_stream_merge(spark, src)
+    rows = _keyed_extract(spark, src)
+    start = rows.where(F.col("tbl_crt_dttm") < F.lit("2026-01-01").cast("timestamp_ntz"))
+    batch = latest_per_key(rows, CONTACT_KEY, "tbl_crt_dttm")
+    expected = merge_result(start, batch, CONTACT_KEY, ("tbl_crt_dttm", "tbl_updt_dttm"))
+    assert bag(streamed) == bag(expected)
