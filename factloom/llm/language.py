@@ -22,13 +22,14 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from factloom.llm.storage import map_texts
+
 SAMPLE_DOCUMENTS = 120
 SAMPLE_WORDS = 50
 HIDDEN = 12
 WORD_LETTERS = 16
 EPOCHS = 4
-TEXT_AT_ONCE = 3_000_000
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 150_000
 UNDETERMINED = "und"
 LETTER = re.compile(r"[^\W\d_]")
 
@@ -215,36 +216,25 @@ def identify_languages(documents: DataFrame, model: LanguageModel | None) -> Dat
         for batch in batches:
             texts = [text if model and text is not None and LETTER.search(text) else None for text in batch["text"]]
             languages, scores = [], []
-            for first, last in _slices(texts):
-                split = [words_of(text) if text else None for text in texts[first:last]]
-                new = [word for word in dict.fromkeys(chain.from_iterable(filter(None, split))) if word not in known]
-                if new:
-                    known.update(zip(new, range(len(sums), len(sums) + len(new)), strict=True))
-                    sums = np.concatenate([sums, model.word_sums(new)])
-                for words in split:
-                    if words:
-                        total = sums[[known[word] for word in words]].sum(axis=0, dtype=np.float64)
-                        best = int(total[:-1].argmax())
-                        languages.append(model.languages[best])
-                        scores.append(min(1.0, total[best] / total[-1]))
-                    else:
-                        languages.append(UNDETERMINED)
-                        scores.append(0.0)
-                if len(known) > KNOWN_WORDS:
-                    known, sums = {}, sums[:0]
+            split = [words_of(text) if text else None for text in texts]
+            new = [word for word in dict.fromkeys(chain.from_iterable(filter(None, split))) if word not in known]
+            if new:
+                known.update(zip(new, range(len(sums), len(sums) + len(new)), strict=True))
+                sums = np.concatenate([sums, model.word_sums(new)])
+            for words in split:
+                if words:
+                    total = sums[[known[word] for word in words]].sum(axis=0, dtype=np.float64)
+                    best = int(total[:-1].argmax())
+                    languages.append(model.languages[best])
+                    scores.append(min(1.0, total[best] / total[-1]))
+                else:
+                    languages.append(UNDETERMINED)
+                    scores.append(0.0)
+            if len(known) > KNOWN_WORDS:
+                known, sums = {}, np.empty((0, sums.shape[1]), np.float32)
             yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "lang_pred": np.array(languages, object), "score": np.array(scores, float)})
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInPandas(predict, "doc_id long, lang_pred string, score double")
-
-
-def _slices(texts: list[str | None]) -> Iterator[tuple[int, int]]:
-    """Ranges of texts with about ``TEXT_AT_ONCE`` characters each."""
-    first = size = 0
-    for n, text in enumerate(texts, 1):
-        size += len(text or "")
-        if size >= TEXT_AT_ONCE or n == len(texts):
-            yield first, n
-            first, size = n, 0
+    return map_texts(documents.select(F.col("doc_id").cast("long"), "text"), predict, "doc_id long, lang_pred string, score double")
 
 
 def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factloom.llm.components import connected_components
-from factloom.llm.storage import stored
+from factloom.llm.storage import map_texts, stored
 
 SHINGLE_WORDS = 5
 SKETCHES = 24
@@ -144,7 +144,7 @@ def _sketch_rows(texts: DataFrame, sketches: int, kept: int) -> DataFrame:
                     values.append(order_sketches(shingles, sketches, kept).view(np.int64))
             yield pd.DataFrame({"text_id": ids, "sketches": values})
 
-    return texts.mapInPandas(sketch, "text_id long, sketches array<long>").select("text_id", F.explode("sketches").alias("sketch"))
+    return map_texts(texts, sketch, "text_id long, sketches array<long>").select("text_id", F.explode("sketches").alias("sketch"))
 
 
 def candidate_links(sketches: DataFrame) -> DataFrame:
@@ -168,7 +168,7 @@ def verified_links(texts: DataFrame, links: DataFrame, least: float = SIMILARITY
 
     left = texts.select(F.col("text_id").alias("a"), F.col("text").alias("x"))
     right = texts.select(F.col("text_id").alias("b"), F.col("text").alias("y"))
-    return links.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInPandas(verify, "a long, b long, similarity double")
+    return map_texts(links.join(left, "a").join(right, "b").select("a", "b", "x", "y"), verify, "a long, b long, similarity double")
 
 
 def near_duplicates(documents: DataFrame, least: float = SIMILARITY, sketches: int = SKETCHES, kept: int = SKETCH_SHINGLES) -> DataFrame:

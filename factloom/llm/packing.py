@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from factloom.llm.storage import stored
+from factloom.llm.storage import map_texts, stored
 from factloom.llm.tokens import tokenizer_file, word_encoder
 
 SEQUENCE_TOKENS = 2048
@@ -48,7 +48,7 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, size: int = SEQUENCE
                     rows.append((doc_id, n, start // 4, len(part) // 4, zlib.crc32(part)))
             yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"]).astype({"doc_id": "Int64"})
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInPandas(cut, PIECES)
+    return map_texts(documents.select(F.col("doc_id").cast("long"), "text"), cut, PIECES)
 
 
 def best_fit_plan(counts: dict[int, int], size: int = SEQUENCE_TOKENS) -> pd.DataFrame:

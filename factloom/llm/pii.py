@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from factloom.llm.storage import stored
+from factloom.llm.storage import small_batches, stored
 
 KINDS = ("email", "ip", "card", "phone")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
@@ -34,7 +34,7 @@ IDENTIFIER = re.compile(r"(?<!\S)(?=\S*[0-9@_])\S{5,64}(?!\S)")
 ROUNDS = 3
 LEAST_TRUST = 0.8
 LEAST_INSTANCES = 3
-COUNTED_WORDS = 200_000
+COUNTED_WORDS = 100_000
 ROWS = pa.schema(
     [(name, pa.string()) for name in ("row", "text_row", "base_sha256", "spans", "word", "instance")]
     + [(name, pa.int64()) for name in ("doc_id", "n_email", "n_ip", "n_card", "n_phone", "start", "end", "n")]
@@ -91,7 +91,7 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words.clear()
         return batch
 
-    for batch in batches:
+    for batch in small_batches(batches):
         rows = []
         for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
             text, key, number = text or "", f"{task}-{number}", number + 1

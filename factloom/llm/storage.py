@@ -3,9 +3,14 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterator
 
+import pandas as pd
+import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from factloom.sources.tables import checkpoint_root
 
@@ -29,3 +34,24 @@ def stored(df: DataFrame, label: str, partition_by: str | None = None) -> DataFr
 def open_store(uri: str) -> tuple[fs.FileSystem, str]:
     """File system and path of a URI or an absolute local path."""
     return fs.FileSystem.from_uri(uri)
+
+
+ROWS_AT_ONCE = 500
+
+
+def small_batches(batches: Iterator[pa.RecordBatch], rows: int = ROWS_AT_ONCE) -> Iterator[pa.RecordBatch]:
+    """Cut Arrow batches, so that few long texts are Python strings at the same time."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
+def map_texts(df: DataFrame, function: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]], schema: str) -> DataFrame:
+    """``mapInPandas`` over small batches, for rows that hold whole texts."""
+    columns = to_arrow_schema(StructType.fromDDL(schema))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for found in function(batch.to_pandas() for batch in small_batches(batches)):
+            yield from pa.Table.from_pandas(found, columns, preserve_index=False).combine_chunks().to_batches()
+
+    return df.mapInArrow(run, schema)

@@ -27,7 +27,7 @@ class WordEncoder:
     still in use move back to the younger.
     """
 
-    def __init__(self, path: str, cache_chars: int = 6_000_000):
+    def __init__(self, path: str, cache_chars: int = 2_000_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.cache_chars = cache_chars
         self.size = 0
