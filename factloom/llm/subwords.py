@@ -98,9 +98,9 @@ def encode_texts(texts: DataFrame, pieces: DataFrame, keys: list[str]) -> DataFr
 def decode_pieces(coded: DataFrame, pieces: DataFrame, keys: list[str]) -> DataFrame:
     """Texts of rows with piece ``ids``: ``keys``, which must identify them, and ``text``."""
     octets = F.coalesce(F.hex(F.encode("piece", "UTF-8")), F.lpad(F.hex("byte"), 2, "0"))
-    spelled = pieces.select("id", octets.alias("octets"))
-    placed = coded.select(*keys, F.posexplode("ids").alias("place", "id")).join(spelled, "id")
-    joined = placed.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("place", "octets"))).alias("parts"))
+    spelled = pieces.select(F.col("id").alias("piece_id"), octets.alias("octets"))
+    placed = coded.select(*keys, F.posexplode("ids").alias("piece_place", "piece_id")).join(spelled, "piece_id")
+    joined = placed.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("piece_place", "octets"))).alias("parts"))
     text = F.decode(F.unhex(F.array_join(F.transform("parts", lambda part: part["octets"]), "")), "UTF-8")
     return joined.select(*keys, F.substring(F.replace(text, F.lit(SPACE), F.lit(" ")), 2, 2**31 - 1).alias("text"))
 

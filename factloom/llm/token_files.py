@@ -45,7 +45,7 @@ def before_each_block(blocks: DataFrame, group: int = BLOCKS_A_GROUP) -> DataFra
     Blocks are scanned in groups and the groups' totals once more, so that no task
     holds all blocks of a large file.
     """
-    found = blocks.select("path", "block", (F.col("block") / group).cast("long").alias("part"), F.size("ends").cast("long").alias("count"), F.element_at("ends", -1).alias("end"))
+    found = blocks.select("path", "block", (F.col("block") / group).cast("long").alias("part"), F.size("ends").cast("long").alias("count"), F.try_element_at("ends", F.lit(-1)).alias("end"))
 
     def earlier(*keys: str, order: str) -> list:
         window = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
@@ -72,6 +72,6 @@ def token_counts(files: DataFrame, separator: int, token_bytes: int = 2, block_t
     starts = F.concat(F.array(F.col("last_end") + 1), F.transform("ends", lambda end: end + 1))
     ended = known.select("path", "documents", F.posexplode(F.zip_with("ends", F.slice(starts, 1, F.size("ends")), lambda end, start: F.struct(start.alias("start"), (end - start).alias("tokens")))))
     ended = ended.select("path", (F.col("documents") + F.col("pos")).alias("document"), "col.start", "col.tokens")
-    totals = blocks.groupBy("path").agg(F.sum("tokens").alias("size"), F.sum(F.size("ends").cast("long")).alias("document"), F.coalesce(F.max(F.element_at("ends", -1)), F.lit(-1)).alias("end"))
+    totals = blocks.groupBy("path").agg(F.sum("tokens").alias("size"), F.sum(F.size("ends").cast("long")).alias("document"), F.coalesce(F.max(F.try_element_at("ends", F.lit(-1))), F.lit(-1)).alias("end"))
     rest = totals.where("size > end + 1").select("path", "document", (F.col("end") + 1).alias("start"), (F.col("size") - F.col("end") - 1).alias("tokens"))
     return ended.union(rest)
