@@ -1,6 +1,6 @@
 """Column functions: natural-key text, digest and base-62 surrogate keys."""
 
-from factloom.functions.base62 import BASE62_ALPHABET, encode_digests, encode_int
+from factloom.functions.base62 import BASE62_ALPHABET, encode_digests
 from factloom.functions.keys import (
     DEFAULT_KEY_LENGTH,
     KEY_SEPARATOR,
@@ -20,7 +20,6 @@ __all__ = [
     "base62",
     "check_key_columns",
     "encode_digests",
-    "encode_int",
     "key_digest",
     "key_text",
     "surrogate_key",

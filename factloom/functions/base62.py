@@ -86,15 +86,3 @@ def encode_digests(digests: pa.Array, length: int | None = None) -> pa.Array:
     return pa.StringArray.from_buffers(
         n, pa.py_buffer(offsets), pa.py_buffer(data.tobytes()), validity, int((~valid).sum())
     )
-
-
-def encode_int(value: int, length: int | None = None) -> str:
-    """Encode one non-negative integer in base 62 (a scalar helper for small inputs)."""
-    if value < 0:
-        raise ValueError("value must be non-negative")
-    out = []
-    while value:
-        value, rest = divmod(value, 62)
-        out.append(BASE62_ALPHABET[rest])
-    text = "".join(reversed(out))
-    return text if length is None else text[:length]

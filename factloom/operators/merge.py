@@ -31,7 +31,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from factloom.identifiers import col
-from factloom.operators.records import SALT, key_complete, new_records, null_key_salt
+from factloom.operators.records import SALT, key_complete, new_records, null_key_salt, zero_salt
+from factloom.sources.tables import Staging
 
 TARGET = "t"
 SOURCE = "s"
@@ -136,7 +137,7 @@ def _matched_pairs(target: DataFrame, source: DataFrame, keys: Sequence[str], ho
     s = source.where(key_complete(keys))
     if how == "left":
         t = target.withColumn(SALT, null_key_salt(target, keys)).alias(TARGET)
-        s = s.withColumn(SALT, F.lit(0).cast("long")).alias(SOURCE)
+        s = s.withColumn(SALT, zero_salt(keys)).alias(SOURCE)
         return t.join(s, on=_key_match(keys, salted=True), how=how)
     t = target.where(key_complete(keys)).alias(TARGET)
     return t.join(s.alias(SOURCE), on=_key_match(keys), how=how)
@@ -166,7 +167,13 @@ def _as_target_rows(rows: DataFrame, target: DataFrame) -> DataFrame:
 
 def merge_insert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Source rows the merge inserts: no target row has their key (NULL key parts included)."""
-    return new_records(source, target, keys)
+    return new_records(source, keys_in_batch(target, source, keys), keys)
+
+
+def keys_in_batch(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Complete keys of the target that the batch has too; a small batch is broadcast and the target not shuffled."""
+    held = target.select(*[col(k) for k in keys]).where(key_complete(keys))
+    return held.join(source.select(*[col(k) for k in keys]).where(key_complete(keys)), on=list(keys), how="left_semi")
 
 
 def merge_update(
@@ -214,8 +221,11 @@ def cardinality_violations(target: DataFrame, source: DataFrame, keys: Sequence[
     )
 
 
-def check_merge_cardinality(target: DataFrame, source: DataFrame, keys: Sequence[str], examples: int = 5) -> None:
-    """Raise :class:`MergeCardinalityError` when a target key has several source rows."""
+def check_merge_cardinality(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> None:
+    """Raise :class:`MergeCardinalityError` when a target key has several source rows.
+
+    All such keys are listed in a table that the error names.
+    """
     keys = list(keys)
     repeated = (
         source.where(key_complete(keys))
@@ -224,11 +234,11 @@ def check_merge_cardinality(target: DataFrame, source: DataFrame, keys: Sequence
         .where(F.col("n") > 1)
         .drop("n")
     )
-    held = target.select(*[col(k) for k in keys]).where(key_complete(keys))
-    hits = repeated.join(held, on=keys, how="left_semi").limit(examples).collect()
-    if hits:
-        shown = [tuple(r) for r in hits]
-        raise MergeCardinalityError(f"several source rows match one target row for keys {shown}")
+    area = Staging(target.sparkSession)
+    listed = area.write(keys_in_batch(target, repeated, keys).distinct(), "merge_conflicts")
+    if not area.read(listed).isEmpty():
+        raise MergeCardinalityError(f"several source rows match one target row; table {listed} lists the keys")
+    area.drop_all()
 
 
 def merge_match(

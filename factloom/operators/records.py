@@ -48,6 +48,11 @@ def null_key_salt(df: DataFrame, keys: Sequence[str], alias: str | None = None)
     return F.when(key_incomplete(keys, alias), F.xxhash64(*hashable)).otherwise(F.lit(0).cast("long"))
 
 
+def zero_salt(keys: Sequence[str]) -> Column:
+    """Salt of rows that can match: always 0, but not a constant, which the optimizer would drop from the shuffle key."""
+    return F.pmod(F.xxhash64(*[col(k) for k in keys]), F.lit(1).cast("long"))
+
+
 def null_key_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows whose natural key has a NULL part; empty strings are values, not NULL."""
     return df.where(key_incomplete(keys))
@@ -60,7 +65,7 @@ def target_keys(target: DataFrame, keys: Sequence[str]) -> DataFrame:
     shuffle.
     """
     found = target.select(*[col(k) for k in keys]).where(key_complete(keys)).distinct()
-    return found.withColumn(SALT, F.lit(0).cast("long"))
+    return found.withColumn(SALT, zero_salt(keys))
 
 
 def new_records(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:

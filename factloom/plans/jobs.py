@@ -85,7 +85,7 @@ def _load_catalog() -> None:
 
 
 def _record(spark: SparkSession, run: JobRun, status_table: str) -> None:
-    row = (run.name, run.status.value, run.start_time, run.end_time, run.message[:4000], json.dumps(run.params, default=str))
+    row = (run.name, run.status.value, run.start_time, run.end_time, run.message, json.dumps(run.params, default=str))
     frame = spark.createDataFrame([row], STATUS_SCHEMA)
     if spark.catalog.tableExists(status_table):
         frame.write.insertInto(status_table)

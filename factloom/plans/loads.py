@@ -3,8 +3,8 @@
 Every load is one function from an extracted batch to a written table.  Row
 counts are collected with :class:`pyspark.sql.Observation` while the data is
 written, so counting adds no Spark job.  Batches are staged under the shared
-checkpoint folder before they touch the target: the target is written only
-after the batch has been computed in full, and a batch is never recomputed.
+checkpoint folder before they are appended or merged, and a replaced target keeps
+its old contents until the new table is complete.
 """
 
 from __future__ import annotations
@@ -30,7 +30,10 @@ AUDIT_COLUMNS = ("tbl_crt_dttm", "tbl_updt_dttm")
 
 @dataclass(frozen=True)
 class LoadSpec:
-    """What a load writes: target table, natural key, surrogate key and audit columns."""
+    """What a load writes: target table, natural key, surrogate key and audit columns.
+
+    The surrogate key is made from ``surrogate_columns``, by default the natural key.
+    """
 
     target: str
     natural_key: tuple[str, ...]
@@ -38,12 +41,14 @@ class LoadSpec:
     surrogate_length: int | None = DEFAULT_KEY_LENGTH
     excluded: tuple[str, ...] = AUDIT_COLUMNS
     table_format: str | None = None
+    surrogate_columns: tuple[str, ...] = ()
 
     def __post_init__(self):
         if not self.natural_key:
             raise ValueError("a load needs a natural key")
         object.__setattr__(self, "natural_key", tuple(self.natural_key))
         object.__setattr__(self, "excluded", tuple(self.excluded))
+        object.__setattr__(self, "surrogate_columns", tuple(self.surrogate_columns) or self.natural_key)
 
 
 @dataclass
@@ -72,7 +77,7 @@ def full_load(spark: SparkSession, batch: DataFrame, spec: LoadSpec) -> LoadResu
 
     Creates the target when it is missing; an empty batch leaves an empty table.
     """
-    keyed = with_surrogate_key(batch, spec.natural_key, spec.surrogate_key, spec.surrogate_length)
+    keyed = with_surrogate_key(batch, spec.surrogate_columns, spec.surrogate_key, spec.surrogate_length)
     keyed, obs = _observed(keyed, "full_load")
     overwrite_table(keyed, spec.target, spec.table_format)
     n = _count(obs)
@@ -90,7 +95,7 @@ def incremental_rows(batch: DataFrame, target: DataFrame, spec: LoadSpec) -> tup
     salted = batch.withColumn(SALT, null_key_salt(batch, spec.natural_key))
     fresh = salted.join(target_keys(target, spec.natural_key), on=[*spec.natural_key, SALT], how="left_anti")
     fresh = fresh.select(*[col(c) for c in batch.columns])
-    keyed = with_surrogate_key(fresh, spec.natural_key, spec.surrogate_key, spec.surrogate_length)
+    keyed = with_surrogate_key(fresh, spec.surrogate_columns, spec.surrogate_key, spec.surrogate_length)
     return align_to_table(keyed, target), extracted
 
 
@@ -131,8 +136,8 @@ def merge_table(
     See :mod:`factloom.operators.merge` for the rules.  The batch is staged
     first; a batch column missing from the target, or a target key matched by
     several batch rows, fails the merge before the target is touched.  The
-    merged table is staged too and then replaces the target's rows, because a
-    Parquet table cannot be overwritten by a plan that reads it.
+    merged table is written beside the target and then takes its name, so a
+    failure leaves the target as it was.
     """
     target = read_table(spark, target_name)
     aligned = align_source(batch, target)
@@ -141,8 +146,7 @@ def merge_table(
         source = area.read(area.write(aligned, "merge_source"))
         check_merge_cardinality(target, source, keys)
         result, after = _observed(merge_result(target, source, keys, excluded, null_safe), "merge_result")
-        merged = area.read(area.write(result, "merge_result"))
-        merged.write.insertInto(qualified(target_name), overwrite=True)
+        overwrite_table(result, target_name)
     n_after = _count(after)
     log.info("merge into %s: %d source rows, %d rows after", target_name, _count(extracted), n_after)
     return LoadResult(target_name, "merge", _count(extracted), n_after)
@@ -151,7 +155,7 @@ def merge_table(
 def merge_load(spark: SparkSession, batch: DataFrame, spec: LoadSpec, null_safe: bool = False) -> LoadResult:
     """Key the batch (unless it already carries the surrogate key) and merge it into the target."""
     if spec.surrogate_key.lower() not in {c.lower() for c in batch.columns}:
-        batch = with_surrogate_key(batch, spec.natural_key, spec.surrogate_key, spec.surrogate_length)
+        batch = with_surrogate_key(batch, spec.surrogate_columns, spec.surrogate_key, spec.surrogate_length)
     return merge_table(spark, batch, spec.target, spec.natural_key, spec.excluded, null_safe)
 
 

@@ -32,7 +32,7 @@ LEFT JOIN (SELECT * FROM {customer} WHERE c_mktsegment <> 'MACHINERY') AS c ON o
 
 
 def order_fact_spec(target: str) -> LoadSpec:
-    return LoadSpec(target=target, natural_key=ORDER_KEY, surrogate_key=ORDER_SK, excluded=())
+    return LoadSpec(target=target, natural_key=("o_orderkey",), surrogate_columns=ORDER_KEY, surrogate_key=ORDER_SK, excluded=())
 
 
 def order_rows(spark: SparkSession, orders: DataFrame, customer: DataFrame) -> DataFrame:

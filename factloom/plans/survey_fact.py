@@ -8,6 +8,7 @@ and ignores later ones.  Both audit columns carry the answer time.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from factloom.functions.keys import with_surrogate_key
 from factloom.operators.records import new_records
@@ -89,13 +90,18 @@ SURVEY_SURROGATE_KEY_REFERENCE_SQL = with_surrogate_key_sql(
 
 
 def survey_orphan_answers(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Answers about contacts that never appear in the contact extract (they still load)."""
+    """Answers about contacts that never appear in the contact extract (they still load).
+
+    Keys are compared without surrounding spaces and letter case, which some contacts carry.
+    """
     answers = parquet_table(spark, source_dir, "survey_answers")
     contacts = parquet_table(spark, source_dir, "service_contacts")
-    return new_records(answers, contacts, SURVEY_KEY)
+    clean = {f"clean_{key}": F.upper(F.trim(key)) for key in SURVEY_KEY}
+    return new_records(answers.withColumns(clean), contacts.select(*[c.alias(k) for k, c in clean.items()]), list(clean)).select(answers.columns)
 
 
 SURVEY_ORPHAN_ANSWERS_REFERENCE_SQL = """
 SELECT * FROM survey_answers AS a WHERE NOT EXISTS (
-  SELECT 1 FROM service_contacts AS c WHERE c.protocol_no = a.protocol_no AND c.channel_code = a.channel_code)
+  SELECT 1 FROM service_contacts AS c
+  WHERE upper(trim(c.protocol_no)) = upper(trim(a.protocol_no)) AND upper(trim(c.channel_code)) = upper(trim(a.channel_code)))
 """

@@ -2,8 +2,9 @@
 
 Targets are catalog tables addressed by name, so the same code runs against a
 Hive metastore, a cloud catalog or the session catalog used in tests.  Writes
-go through Spark's file commit protocol: a failed task is retried, and a
-failed job leaves the previous table contents in place.
+go through Spark's file commit protocol, so a failed task is retried.  A table is
+replaced by writing the new one first and renaming it, so a failed job leaves the
+previous contents in place.
 """
 
 from __future__ import annotations
@@ -57,8 +58,21 @@ def extract(spark: SparkSession, sql: str, args: Mapping[str, object] | None = N
     return spark.sql(sql, **frames)
 
 
+PREVIOUS = "__previous"
+
+
 def table_exists(spark: SparkSession, name: str) -> bool:
-    return spark.catalog.tableExists(name)
+    """Whether the table exists; an overwrite that stopped between its two renames is taken back first."""
+    if spark.catalog.tableExists(name):
+        return True
+    if not spark.catalog.tableExists(name + PREVIOUS):
+        return False
+    _rename(spark, name + PREVIOUS, name)
+    return True
+
+
+def _rename(spark: SparkSession, old: str, new: str) -> None:
+    spark.sql(f"ALTER TABLE {qualified(old)} RENAME TO {qualified(new)}")
 
 
 def read_table(spark: SparkSession, name: str) -> DataFrame:
@@ -71,14 +85,26 @@ def read_table(spark: SparkSession, name: str) -> DataFrame:
 def overwrite_table(df: DataFrame, name: str, table_format: str | None = None) -> None:
     """Create the table or replace all of its rows and its schema.
 
-    An empty DataFrame leaves an empty table with the DataFrame's schema.
+    The new table is written in full beside the old one, which ``df`` may read, and
+    then takes its name; the old one is dropped last.  A failure while writing
+    leaves the old table as it was, and one between the renames is taken back by
+    the next read.  An empty DataFrame leaves an empty table with its schema.
     """
-    writer = df.write.mode("overwrite")
-    if table_format:
-        writer = writer.format(table_format)
-        if table_format == "delta":
-            writer = writer.option("overwriteSchema", "true")
-    writer.saveAsTable(name)
+    spark = df.sparkSession
+    if table_format == "delta":
+        df.write.mode("overwrite").format(table_format).option("overwriteSchema", "true").saveAsTable(name)
+        return
+    incoming = f"{name}__incoming_{uuid.uuid4().hex}"
+    try:
+        df.write.mode("errorifexists").format(table_format or "parquet").saveAsTable(incoming)
+    except Exception:
+        spark.sql(f"DROP TABLE IF EXISTS {qualified(incoming)}")
+        raise
+    if table_exists(spark, name):
+        spark.sql(f"DROP TABLE IF EXISTS {qualified(name + PREVIOUS)}")
+        _rename(spark, name, name + PREVIOUS)
+    _rename(spark, incoming, name)
+    spark.sql(f"DROP TABLE IF EXISTS {qualified(name + PREVIOUS)}")
 
 
 def align_to_table(df: DataFrame, target: DataFrame) -> DataFrame:

@@ -12,10 +12,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from factloom.plans.common import new_workspace, parquet_table, run_in
+from factloom.plans.common import new_workspace, run_in
 from factloom.plans.contact_fact import CONTACT_FACT_FULL_LOAD_REFERENCE_SQL, CONTACT_KEY, FIRST_LOAD_CUTOFF, contact_fact_spec, contact_rows
 from factloom.sources.tables import checkpoint_root
-from factloom.streaming.stream_load import read_parquet_stream, start_stream_append, start_stream_merge
+from factloom.streaming.stream_load import read_table_stream, start_stream_append, start_stream_merge
 
 ORDER = ("tbl_crt_dttm",)
 
@@ -28,54 +28,42 @@ def _setup(spark: SparkSession, source_dir: str) -> tuple[str, str, str]:
     return workspace, target, checkpoint
 
 
-CONTACT_FILES = "service_contacts*.parquet"
-
-
-def contact_stream(
-    spark: SparkSession, folder: str, schema, max_files_per_trigger: int | None = None, file_pattern: str = CONTACT_FILES
-) -> DataFrame:
-    """Contact extract files of ``folder`` as a stream with the given schema."""
-    return read_parquet_stream(spark, folder, file_pattern, schema, max_files_per_trigger)
-
-
-def _prepare(spark: SparkSession, queues: DataFrame):
-    """Micro-batch extract; built in the micro-batch's own session, where the queue list is re-read."""
-    plan = queues.inputFiles()
+def _prepare(queues_path: str):
+    """Micro-batch extract; the queue list is read anew for every micro-batch."""
 
     def prepare(batch: DataFrame) -> DataFrame:
-        session = batch.sparkSession
-        return contact_rows(session, batch, session.read.schema(queues.schema).parquet(*plan))
+        return contact_rows(batch.sparkSession, batch, batch.sparkSession.read.parquet(queues_path))
 
     return prepare
 
 
 def run_contact_stream_append(
-    spark: SparkSession, stream_folder: str, schema, queues: DataFrame, target: str, checkpoint: str,
-    max_files_per_trigger: int | None = None, stop_after_batches: int | None = None, file_pattern: str = CONTACT_FILES,
+    spark: SparkSession, contacts_path: str, queues_path: str, target: str, checkpoint: str,
+    max_files_per_trigger: int | None = None, stop_after_batches: int | None = None,
 ) -> None:
-    """Run the streaming contact load until the folder is exhausted, or stop it after some batches."""
-    stream = contact_stream(spark, stream_folder, schema, max_files_per_trigger, file_pattern)
+    """Run the streaming contact load until the table is exhausted, or stop it after some batches."""
+    stream = read_table_stream(spark, contacts_path, max_files_per_trigger)
     spec = contact_fact_spec(target)
     if stop_after_batches is None:
-        start_stream_append(stream, _prepare(spark, queues), spec, ORDER, checkpoint).awaitTermination()
+        start_stream_append(stream, _prepare(queues_path), spec, ORDER, checkpoint).awaitTermination()
         return
-    query = start_stream_append(stream, _prepare(spark, queues), spec, ORDER, checkpoint, trigger={"processingTime": "0 seconds"})
+    query = start_stream_append(stream, _prepare(queues_path), spec, ORDER, checkpoint, trigger={"processingTime": "0 seconds"})
     try:
         while query.isActive:
             progress = query.lastProgress
             if progress is not None and progress["batchId"] + 1 >= stop_after_batches:
                 break
             time.sleep(0.2)
+        if query.exception() is not None:
+            raise query.exception()
     finally:
         query.stop()
 
 
 def contact_fact_stream_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Stream the contact extract into the 2025 contact fact, appending each new key once."""
+    """Stream the contact extract into the 2025 contact fact, keeping the first copy of each new key."""
     _, target, checkpoint = _setup(spark, source_dir)
-    queues = parquet_table(spark, source_dir, "service_queues")
-    schema = parquet_table(spark, source_dir, "service_contacts").schema
-    run_contact_stream_append(spark, source_dir, schema, queues, target, checkpoint)
+    run_contact_stream_append(spark, f"{source_dir}/service_contacts.parquet", f"{source_dir}/service_queues.parquet", target, checkpoint)
     spark.catalog.refreshTable(target)
     return spark.table(target)
 
@@ -83,26 +71,18 @@ def contact_fact_stream_load(spark: SparkSession, source_dir: str) -> DataFrame:
 def contact_fact_stream_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge each micro-batch's latest copy per contact into the 2025 contact fact."""
     _, target, checkpoint = _setup(spark, source_dir)
-    queues = parquet_table(spark, source_dir, "service_queues")
-    schema = parquet_table(spark, source_dir, "service_contacts").schema
-    query = start_stream_merge(
-        contact_stream(spark, source_dir, schema), _prepare(spark, queues), contact_fact_spec(target), "tbl_crt_dttm", checkpoint
-    )
-    query.awaitTermination()
+    stream = read_table_stream(spark, f"{source_dir}/service_contacts.parquet")
+    start_stream_merge(stream, _prepare(f"{source_dir}/service_queues.parquet"), contact_fact_spec(target), "tbl_crt_dttm", checkpoint).awaitTermination()
     spark.catalog.refreshTable(target)
     return spark.table(target)
 
 
-def contact_fact_stream_restart(
-    spark: SparkSession, source_dir: str, stream_folder: str | None = None, file_pattern: str = CONTACT_FILES
-) -> DataFrame:
+def contact_fact_stream_restart(spark: SparkSession, source_dir: str, contacts_path: str | None = None) -> DataFrame:
     """Stop the streaming contact load after its first micro-batch, then restart it to the end."""
     _, target, checkpoint = _setup(spark, source_dir)
-    queues = parquet_table(spark, source_dir, "service_queues")
-    schema = parquet_table(spark, source_dir, "service_contacts").schema
-    folder = stream_folder or source_dir
-    run_contact_stream_append(spark, folder, schema, queues, target, checkpoint, 1, 1, file_pattern)
-    run_contact_stream_append(spark, folder, schema, queues, target, checkpoint, 1, None, file_pattern)
+    contacts_path = contacts_path or f"{source_dir}/service_contacts.parquet"
+    for stop_after_batches in (1, None):
+        run_contact_stream_append(spark, contacts_path, f"{source_dir}/service_queues.parquet", target, checkpoint, 1, stop_after_batches)
     spark.catalog.refreshTable(target)
     return spark.table(target)
 

@@ -1,28 +1,17 @@
-"""A record of the micro-batches a streaming load has written.
+"""A record of the micro-batch a streaming load wrote last.
 
-Spark replays a micro-batch whose commit it did not record, for example after
-a stop or a driver failure in the middle of the batch.  The ledger, a small
-Parquet folder next to the stream's checkpoint, lets the load skip a batch it
-already wrote.  It is appended after the batch's data is committed.
+Spark replays a micro-batch whose commit it did not record, for example after a
+stop in the middle of it.  The ledger, a small Parquet folder next to the stream's
+checkpoint, notes before the write how many rows the target has and how many it
+will have, so a replay can tell whether the rows arrived.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-LEDGER_SCHEMA = T.StructType(
-    [
-        T.StructField("batch_id", T.LongType()),
-        T.StructField("extracted_rows", T.LongType()),
-        T.StructField("written_rows", T.LongType()),
-        T.StructField("written_at", T.TimestampNTZType()),
-    ]
-)
+LEDGER_SCHEMA = "batch_id long, rows_before long, rows_after long"
 
 
 class BatchLedger:
@@ -30,26 +19,17 @@ class BatchLedger:
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def ensure(self) -> None:
-        """Create the ledger folder (empty) when the stream first starts."""
-        try:
-            self.spark.read.schema(LEDGER_SCHEMA).parquet(self.path)
-        except AnalysisException:
-            self.spark.createDataFrame([], LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
-
-    def has(self, batch_id: int) -> bool:
+    def wrote(self, batch_id: int, rows_now: int) -> bool:
+        """Whether the target, which has ``rows_now`` rows, already holds the micro-batch."""
         try:
-            rows = self.spark.read.schema(LEDGER_SCHEMA).parquet(self.path)
-        except AnalysisException:
+            last = self.spark.read.schema(LEDGER_SCHEMA).parquet(self.path).first()
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return False
-        return not rows.where(F.col("batch_id") == batch_id).isEmpty()
+        return last is not None and last["batch_id"] == batch_id and last["rows_after"] == rows_now != last["rows_before"]
 
-    def record(self, batch_id: int, extracted_rows: int, written_rows: int) -> None:
-        row = (int(batch_id), int(extracted_rows), int(written_rows), dt.datetime.now())
-        self.spark.createDataFrame([row], LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
-
-    def entries(self):
-        try:
-            return self.spark.read.schema(LEDGER_SCHEMA).parquet(self.path)
-        except AnalysisException:
-            return self.spark.createDataFrame([], LEDGER_SCHEMA)
+    def record(self, batch_id: int, rows_before: int, rows_after: int) -> None:
+        """Note a micro-batch, replacing the note on the one before."""
+        row = (int(batch_id), int(rows_before), int(rows_after))
+        self.spark.createDataFrame([row], LEDGER_SCHEMA).coalesce(1).write.mode("overwrite").parquet(self.path)

@@ -1,118 +1,36 @@
 """The survey fact loaded from survey answers read as a stream.
 
-For each contact not answered in the starting target, the fact keeps exactly
-one answer: the one with the least ``answered_at`` (ties: least
-``answer_id``).  Answers arrive late and out of order, so a micro-batch may
-bring an answer that precedes one already loaded for the same contact; it then
-replaces it.  Contacts held by the starting target are frozen: their keys are
-saved once, when the stream first starts, next to its checkpoint.  Answers
-with a NULL key part are all loaded, once each.  The result does not depend on
-micro-batch boundaries or restarts.
-
-Per micro-batch the common case is a plain append of new contacts; the target
-is rewritten (staged, then replaced) only when a late answer supersedes a
-loaded one.
+For each contact not answered in the starting target, the fact keeps exactly one
+answer: the one with the least ``answered_at`` (ties: least ``answer_id``), however
+late it arrives.
 """
 
 from __future__ import annotations
 
-import logging
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from factloom.functions.keys import with_surrogate_key
-from factloom.operators.records import first_per_key, key_complete, key_incomplete, new_records, target_keys
-from factloom.plans.common import new_workspace, parquet_table, run_in
-from factloom.plans.loads import LoadSpec
+from factloom.plans.common import new_workspace, run_in
 from factloom.plans.survey_fact import FACT_REFERENCE_SQL, FIRST_LOAD_CUTOFF, survey_fact_spec, survey_rows
-from factloom.sources.tables import align_to_table, checkpoint_root, qualified, read_table, staging
-from factloom.streaming.ledger import BatchLedger
-from factloom.streaming.stream_load import read_parquet_stream
-
-log = logging.getLogger("factloom.streaming")
+from factloom.sources.tables import checkpoint_root
+from factloom.streaming.stream_load import read_table_stream, start_stream_append
 
 ORDER = ("answered_at", "answer_id")
-ROW_ID = "answer_id"
-
-
-class FirstAnswerPerKey:
-    """``foreachBatch`` function keeping the first answer per contact in the target."""
-
-    def __init__(self, spec: LoadSpec, prepare, checkpoint: str, order=ORDER, row_id=ROW_ID):
-        self.spec = spec
-        self.prepare = prepare
-        self.order = tuple(order)
-        self.row_id = row_id
-        self.frozen_path = f"{checkpoint.rstrip('/')}/frozen_keys"
-        self.ledger_path = f"{checkpoint.rstrip('/')}/ledger"
-
-    def freeze_target_keys(self, spark: SparkSession) -> None:
-        """Save the starting target's keys once; later starts reuse them."""
-        try:
-            spark.read.parquet(self.frozen_path)
-            return
-        except AnalysisException:
-            pass
-        keys = target_keys(read_table(spark, self.spec.target), self.spec.natural_key).select(*self.spec.natural_key)
-        keys.write.mode("errorifexists").parquet(self.frozen_path)
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        ledger = BatchLedger(spark, self.ledger_path)
-        if ledger.has(batch_id):
-            return
-        keys = self.spec.natural_key
-        frozen = spark.read.parquet(self.frozen_path)
-        target = read_table(spark, self.spec.target)
-        rows = new_records(self.prepare(batch), frozen, keys)
-        rows = with_surrogate_key(rows, keys, self.spec.surrogate_key, self.spec.surrogate_length)
-        rows = align_to_table(rows, target)
-        with staging(spark) as area:
-            staged = area.read(area.write(rows, "answers"))
-            candidates = first_per_key(staged.where(key_complete(keys)), keys, self.order)
-            loaded = (
-                target.where(key_complete(keys))
-                .join(candidates.select(*keys).distinct(), on=list(keys), how="left_semi")
-                .join(frozen, on=list(keys), how="left_anti")
-                .select(*target.columns)
-            )
-            winners = first_per_key(loaded.unionByName(candidates), keys, self.order)
-            added = winners.join(loaded.select(self.row_id), on=[self.row_id], how="left_anti").select(*target.columns)
-            added = added.unionByName(staged.where(key_incomplete(keys)))
-            replaced = loaded.join(winners.select(self.row_id), on=[self.row_id], how="left_anti").select(self.row_id)
-            replaced_name = area.write(replaced, "replaced")
-            added_name = area.write(added, "added")
-            n_added = area.read(added_name).count()
-            if area.read(replaced_name).isEmpty():
-                if n_added:
-                    area.read(added_name).write.insertInto(qualified(self.spec.target))
-            else:
-                kept = target.join(area.read(replaced_name), on=[self.row_id], how="left_anti").select(*target.columns)
-                rewritten = area.write(kept.unionByName(area.read(added_name)), "rewritten")
-                area.read(rewritten).write.insertInto(qualified(self.spec.target), overwrite=True)
-        ledger.record(batch_id, -1, n_added)
-        log.info("micro-batch %d: %d answers added to %s", batch_id, n_added, self.spec.target)
 
 
-def start_survey_stream(spark: SparkSession, stream: DataFrame, target: str, checkpoint: str, trigger: dict | None = None):
-    fn = FirstAnswerPerKey(survey_fact_spec(target), lambda b: survey_rows(b.sparkSession, b), checkpoint)
-    fn.freeze_target_keys(spark)
-    BatchLedger(spark, fn.ledger_path).ensure()
-    writer = stream.writeStream.foreachBatch(fn).option("checkpointLocation", f"{checkpoint.rstrip('/')}/progress")
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
+def start_survey_stream(stream: DataFrame, target: str, checkpoint: str, trigger: dict | None = None):
+    """Start the streaming survey load; the target table must exist."""
+    return start_stream_append(stream, lambda batch: survey_rows(batch.sparkSession, batch), survey_fact_spec(target), ORDER, checkpoint, trigger)
 
 
-def survey_fact_stream_load(spark: SparkSession, source_dir: str, stream_folder: str | None = None, file_pattern: str = "survey_answers*.parquet", max_files_per_trigger: int | None = None) -> DataFrame:
+def survey_fact_stream_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream survey answers into the 2025 survey fact, keeping the first answer per contact."""
     workspace = new_workspace(spark, "survey_stream")
     target = f"{workspace}.survey_fact"
     run_in(spark, workspace, "survey_fact_full_load", source_dir=source_dir, target=target, until=FIRST_LOAD_CUTOFF)
     checkpoint = f"{checkpoint_root(spark)}/factloom_streams/{workspace}-{uuid.uuid4().hex[:8]}"
-    schema = parquet_table(spark, source_dir, "survey_answers").schema
-    stream = read_parquet_stream(spark, stream_folder or source_dir, file_pattern, schema, max_files_per_trigger)
-    start_survey_stream(spark, stream, target, checkpoint).awaitTermination()
+    start_survey_stream(read_table_stream(spark, f"{source_dir}/survey_answers.parquet"), target, checkpoint).awaitTermination()
     spark.catalog.refreshTable(target)
     return spark.table(target)
 

@@ -6,7 +6,7 @@ from hypothesis import strategies as st
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from factloom.functions.base62 import BASE62_ALPHABET, encode_digests, encode_int
+from factloom.functions.base62 import BASE62_ALPHABET, encode_digests
 from factloom.functions.keys import KEY_SEPARATOR, key_text, surrogate_key, with_surrogate_key
 
 GOLDEN = [
@@ -23,8 +23,9 @@ GOLDEN = [
 ]
 
 
-def big_int_key(text: str, length=None) -> str:
-    return encode_int(int(hashlib.sha256(text.encode("utf-8")).hexdigest(), 16), length)
+def decoded(text: str) -> int:
+    """The integer a base-62 text stands for."""
+    return sum(BASE62_ALPHABET.index(letter) * 62**place for place, letter in enumerate(reversed(text)))
 
 
 def test_golden_keys(spark):
@@ -58,8 +59,10 @@ def test_encoder_nulls():
 @settings(max_examples=200, deadline=None)
 @given(st.lists(st.binary(min_size=32, max_size=32), min_size=1, max_size=50), st.one_of(st.none(), st.integers(1, 50)))
 def test_encoder_equals_big_integer_arithmetic(digests, length):
-    got = encode_digests(pa.array(digests, pa.binary()), length).to_pylist()
-    assert got == [encode_int(int.from_bytes(d, "big"), length) for d in digests]
+    full = encode_digests(pa.array(digests, pa.binary())).to_pylist()
+    assert [decoded(text) for text in full] == [int.from_bytes(d, "big") for d in digests]
+    assert not any(text.startswith("0") for text in full)
+    assert encode_digests(pa.array(digests, pa.binary()), length).to_pylist() == [text[:length] for text in full]
 
 
 @settings(max_examples=25, deadline=None)
@@ -68,7 +71,8 @@ def test_keys_match_python_reference(spark, rows):
     df = spark.createDataFrame(rows, "a string, b bigint")
     got = [r.sk for r in df.select(surrogate_key("a", "b").alias("sk")).collect()]
     texts = [KEY_SEPARATOR.join(str(v) for v in r if v is not None) for r in rows]
-    assert got == [big_int_key(t, 16) for t in texts]
+    digests = [hashlib.sha256(t.encode("utf-8")).digest() for t in texts]
+    assert got == encode_digests(pa.array(digests, pa.binary()), 16).to_pylist()
 
 
 def test_key_text_never_null_and_typed(spark):

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from factloom.plans.jobs import JobStatus, run_job
 from factloom.plans.loads import LoadSpec, full_load, incremental_load
-from factloom.sources.tables import SchemaMismatch, TableNotFound, overwrite_table
+from factloom.sources.tables import SchemaMismatch, TableNotFound, overwrite_table, read_table
 
 
 @pytest.fixture()
@@ -87,3 +87,30 @@ def test_job_runner_records_success_and_failure(spark, workspace, data_dir):
     assert [r.status for r in rows] == ["SUCCESS", "FATAL_ERROR", "FATAL_ERROR"]
     assert all(r.start_time is not None and r.end_time is not None for r in rows)
     assert spark.table(f"{workspace}.customer_dim").columns[-1] == "customer_sk"
+
+
+def test_failed_overwrite_keeps_rows_and_schema(spark, workspace):
+    name = f"{workspace}.kept"
+    overwrite_table(spark.range(5), name)
+    with pytest.raises(Exception, match="made to fail"):
+        overwrite_table(spark.range(9).selectExpr("IF(id = 7, raise_error('made to fail'), id) AS other"), name)
+    assert spark.table(name).columns == ["id"] and spark.table(name).count() == 5
+    spark.sql(f"ALTER TABLE {name} RENAME TO {name}__previous")
+    assert read_table(spark, name).count() == 5
+
+
+def test_null_keys_spread_over_partitions(spark):
+    from factloom.operators.records import new_records
+
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        rows = spark.range(8000).selectExpr("id AS row", "CAST(NULL AS BIGINT) AS k")
+        spread = new_records(rows, spark.range(10).selectExpr("id AS k"), ["k"]).selectExpr("spark_partition_id() AS p").groupBy("p").count().collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sum(r["count"] for r in spread) == 8000
+    assert max(r["count"] for r in spread) < 2000

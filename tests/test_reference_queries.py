@@ -27,7 +27,6 @@ CASES = sorted(
     key=lambda case: case[1],
 )
 # Jobs whose result may pick any one of tied copies; the sample at this scale has no such ties.
-TIE_FREE_ONLY = {"contact_fact_stream_load", "contact_fact_stream_restart"}
 
 
 def normalise(value):
@@ -60,8 +59,6 @@ def sample(request, data_dir):
 @pytest.mark.parametrize("module,name", CASES, ids=[n for _, n in CASES])
 def test_job_matches_reference(spark, sample, module, name):
     label, folder, con = sample
-    if label == "sf0.001" and name in TIE_FREE_ONLY:
-        pytest.skip("tied copies allowed either way")
     df = getattr(module, name)(spark, folder)
     sql = getattr(module, f"{name.upper()}_REFERENCE_SQL")
     result = con.execute(sql)

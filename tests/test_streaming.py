@@ -8,9 +8,8 @@ from factloom.plans.contact_fact import CONTACT_KEY, contact_fact_spec, contact_
 from factloom.plans.common import run_in
 from factloom.sources.tables import checkpoint_root, overwrite_table
 from factloom.streaming.contact_stream import contact_fact_stream_restart, run_contact_stream_append
-from factloom.streaming.stream_load import AppendNewKeys
+from factloom.streaming.stream_load import FirstRowPerKey, read_table_stream
 from factloom.streaming.survey_stream import start_survey_stream
-from factloom.streaming.stream_load import read_parquet_stream
 
 
 def split_files(spark, df, column, parts):
@@ -37,14 +36,13 @@ def bag(df):
 def test_stream_over_many_batches_equals_single_batch(spark, workspace, data_dir):
     src = f"{data_dir}/sf0.001"
     contacts = spark.read.parquet(f"{src}/service_contacts.parquet")
-    queues = spark.read.parquet(f"{src}/service_queues.parquet")
     folder = split_files(spark, contacts, "extracted_at", 4)
     results = []
     for batches in (None, 1):
         target = f"{workspace}.fact_{uuid.uuid4().hex[:6]}"
         run_in(spark, workspace, "contact_fact_full_load", source_dir=src, target=target, until="2026-01-01 00:00:00")
         checkpoint = f"{checkpoint_root(spark)}/test-ckpt-{uuid.uuid4().hex}"
-        run_contact_stream_append(spark, folder, contacts.schema, queues, target, checkpoint, batches, None, "part-*.parquet")
+        run_contact_stream_append(spark, folder, f"{src}/service_queues.parquet", target, checkpoint, batches)
         spark.catalog.refreshTable(target)
         results.append(spark.table(target))
     one, many = results
@@ -62,7 +60,7 @@ def test_restart_after_stop_matches_uninterrupted_run(spark, data_dir):
     src = f"{data_dir}/sf0.001"
     contacts = spark.read.parquet(f"{src}/service_contacts.parquet")
     folder = split_files(spark, contacts, "extracted_at", 5)
-    restarted = contact_fact_stream_restart(spark, src, stream_folder=folder, file_pattern="part-*.parquet")
+    restarted = contact_fact_stream_restart(spark, src, contacts_path=folder)
     from factloom.streaming.contact_stream import contact_fact_stream_load
 
     assert bag(restarted) == bag(contact_fact_stream_load(spark, src))
@@ -74,7 +72,8 @@ def test_replayed_micro_batch_is_skipped(spark, workspace, data_dir):
     queues = spark.read.parquet(f"{src}/service_queues.parquet")
     target = f"{workspace}.fact"
     run_in(spark, workspace, "contact_fact_full_load", source_dir=src, target=target, until="2026-01-01 00:00:00")
-    fn = AppendNewKeys(contact_fact_spec(target), lambda b: contact_rows(b.sparkSession, b, queues), ["tbl_crt_dttm"], f"{checkpoint_root(spark)}/ledger-{uuid.uuid4().hex}")
+    fn = FirstRowPerKey(contact_fact_spec(target), lambda b: contact_rows(b.sparkSession, b, queues), ["tbl_crt_dttm"], f"{checkpoint_root(spark)}/ledger-{uuid.uuid4().hex}")
+    fn.freeze_target_keys(spark)
     fn(contacts, 0)
     spark.catalog.refreshTable(target)
     after_first = spark.table(target).count()
@@ -98,8 +97,8 @@ def test_late_survey_answer_replaces_later_one(spark, workspace):
     folder = f"{checkpoint_root(spark)}/test-answers-{uuid.uuid4().hex}"
     first.select(*fact_cols).coalesce(1).write.parquet(folder)
     late.select(*fact_cols).coalesce(1).write.mode("append").parquet(folder)
-    stream = read_parquet_stream(spark, folder, "part-*.parquet", first.select(*fact_cols).schema, 1)
-    start_survey_stream(spark, stream, target, f"{checkpoint_root(spark)}/test-ckpt-{uuid.uuid4().hex}").awaitTermination()
+    stream = read_table_stream(spark, folder, 1)
+    start_survey_stream(stream, target, f"{checkpoint_root(spark)}/test-ckpt-{uuid.uuid4().hex}").awaitTermination()
     spark.catalog.refreshTable(target)
     assert sorted(r.answer_id for r in spark.table(target).collect()) == [2, 3, 4, 6]
 
@@ -117,3 +116,17 @@ def test_stream_merge_equals_batch_merge_of_the_same_batch(spark, data_dir):
     batch = latest_per_key(rows, CONTACT_KEY, "tbl_crt_dttm")
     expected = merge_result(start, batch, CONTACT_KEY, ("tbl_crt_dttm", "tbl_updt_dttm"))
     assert bag(streamed) == bag(expected)
+
+
+def test_later_copies_first_give_the_same_table(spark, workspace, data_dir):
+    src = f"{data_dir}/sf0.001"
+    contacts = spark.read.parquet(f"{src}/service_contacts.parquet")
+    folder = split_files(spark, contacts, F.desc("extracted_at"), 3)
+    results = []
+    for path, files in ((f"{src}/service_contacts.parquet", None), (folder, 1)):
+        target = f"{workspace}.fact_{uuid.uuid4().hex[:6]}"
+        run_in(spark, workspace, "contact_fact_full_load", source_dir=src, target=target, until="2026-01-01 00:00:00")
+        run_contact_stream_append(spark, path, f"{src}/service_queues.parquet", target, f"{checkpoint_root(spark)}/test-ckpt-{uuid.uuid4().hex}", files)
+        spark.catalog.refreshTable(target)
+        results.append(bag(spark.table(target)))
+    assert results[0] == results[1]
