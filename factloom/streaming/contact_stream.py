@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from factloom.plans.common import new_workspace, run_in
-from factloom.plans.contact_fact import CONTACT_FACT_FULL_LOAD_REFERENCE_SQL, CONTACT_KEY, FIRST_LOAD_CUTOFF, contact_fact_spec, contact_rows
+from factloom.plans.contact_fact import CONTACT_FACT_FULL_LOAD_REFERENCE_SQL, FIRST_LOAD_CUTOFF, contact_fact_spec, contact_rows
 from factloom.sources.tables import checkpoint_root
 from factloom.streaming.stream_load import read_table_stream, start_stream_append, start_stream_merge
 

@@ -5,7 +5,6 @@ results are compared as bags of rows, column names included.
 """
 
 import collections
-import datetime as dt
 import decimal
 import os
 
