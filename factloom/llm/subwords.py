@@ -51,7 +51,10 @@ def split_words(text: Column) -> Column:
 
 
 def encode_words(words: DataFrame, pieces: DataFrame) -> DataFrame:
-    """``word`` and its piece ``ids`` for every row of ``words``, distinct words."""
+    """``word`` and its piece ``ids`` for every row of ``words``, distinct words.
+
+    The piece table is broadcast: a model holds some ten thousand pieces, whatever the corpus.
+    """
     spelled = {row["byte"]: row["id"] for row in pieces.where("byte IS NOT NULL").collect()}
     byte_ids = F.array(*[F.lit(spelled[b]) for b in range(256)])
     vocabulary = pieces.where("piece IS NOT NULL").select("piece", "id", "score")
@@ -59,7 +62,7 @@ def encode_words(words: DataFrame, pieces: DataFrame) -> DataFrame:
     starts = words.select("word", F.explode(F.sequence(F.lit(1), F.length("word"))).alias("start"))
     lengths = F.sequence(F.lit(1), F.least(F.lit(longest), F.length("word") - F.col("start") + 1))
     substrings = starts.select("word", "start", F.explode(lengths).alias("length")).withColumn("piece", F.substring("word", F.col("start"), F.col("length")))
-    edges = substrings.join(vocabulary, "piece").select("word", "start", "length", "score", F.array("id").alias("ids"))
+    edges = substrings.join(F.broadcast(vocabulary), "piece").select("word", "start", "length", "score", F.array("id").alias("ids"))
     letter = F.hex(F.encode(F.substring("word", F.col("start"), F.lit(1)), "UTF-8"))
     octets = F.transform(F.sequence(F.lit(1), F.length(letter), F.lit(2)), lambda at: F.conv(F.substring(letter, at, F.lit(2)), 16, 10).cast("int"))
     spelling = starts.select("word", "start", F.lit(1).alias("length"), F.lit(BYTES_SCORE).alias("score"), F.transform(octets, lambda b: F.element_at(byte_ids, b + 1)).alias("ids"))
