@@ -289,6 +289,47 @@ def changed_pairs(
     )
 
 
+def merge_audit_trail(
+    target: DataFrame,
+    source: DataFrame,
+    keys: Sequence[str],
+    excluded: Sequence[str] = (),
+    target_columns: Sequence[str] = (),
+    source_columns: Sequence[str] = (),
+) -> DataFrame:
+    """What the merge does with each source row and why: one row per matched pair and per inserted row.
+
+    Columns: the keys, ``action`` (``inserted``, ``updated``, ``null_only`` or
+    ``unchanged``), ``changed_columns`` (tracked columns that differ with both
+    values non-NULL), ``null_columns`` (those NULL on one side only), then
+    ``target_<c>`` and ``source_<c>`` for the requested columns.
+    """
+    source, keys, tracked = _prepare(target, source, keys, excluded)
+    tracked = [c for c in target.columns if c.lower() in _lower(tracked)]
+
+    def named(differs) -> Column:
+        return F.array_compact(F.array(*[F.when(differs(c), F.lit(c)) for c in tracked]).cast("array<string>"))
+
+    pairs = _matched_pairs(target, source, keys, "inner").select(
+        *[col(k, SOURCE).alias(k) for k in keys],
+        named(lambda c: col(c, TARGET) != col(c, SOURCE)).alias("changed_columns"),
+        named(lambda c: col(c, TARGET).isNull() != col(c, SOURCE).isNull()).alias("null_columns"),
+        *[col(c, TARGET).alias(f"target_{c}") for c in target_columns],
+        *[col(c, SOURCE).alias(f"source_{c}") for c in source_columns],
+    )
+    action = F.when(F.size("changed_columns") > 0, "updated").when(F.size("null_columns") > 0, "null_only").otherwise("unchanged")
+    none = F.array().cast("array<string>")
+    inserted = merge_insert(target, source, keys).select(
+        *[col(k) for k in keys],
+        F.lit("inserted").alias("action"),
+        none.alias("changed_columns"),
+        none.alias("null_columns"),
+        *[F.lit(None).cast(target.schema[c].dataType).alias(f"target_{c}") for c in target_columns],
+        *[col(c).alias(f"source_{c}") for c in source_columns],
+    )
+    return pairs.withColumn("action", action).select(inserted.columns).union(inserted)
+
+
 def merge_change_counts(
     target: DataFrame, source: DataFrame, keys: Sequence[str], excluded: Sequence[str] = ()
 ) -> DataFrame:

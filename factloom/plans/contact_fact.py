@@ -26,6 +26,7 @@ from factloom.operators.columns import drop_columns
 from factloom.operators.merge import (
     cardinality_violations,
     changed_pairs,
+    merge_audit_trail,
     merge_change_counts,
     merge_insert,
     merge_match,
@@ -36,7 +37,7 @@ from factloom.plans.jobs import register_job, run_job
 from factloom.plans.loads import AUDIT_COLUMNS, LoadSpec, full_load, incremental_load, merge_table
 from factloom.plans.reference_sql import key_text_sql, with_surrogate_key_sql
 from factloom.plans.workspace import new_workspace
-from factloom.sources.tables import extract, overwrite_table, read_source_tables
+from factloom.sources.tables import extract, overwrite_table, read_source_tables, read_table, staging
 
 CONTACT_KEY = ("protocol_no", "channel_code")
 CONTACT_SK = "contact_sk"
@@ -101,19 +102,31 @@ def run_contact_incremental_load(spark: SparkSession, params: dict):
     return incremental_load(spark, _extract_window(spark, params), contact_fact_spec(params["target"]))
 
 
+def _merge_batch(spark: SparkSession, params: dict) -> DataFrame:
+    """The extract from ``since`` on, per key the distinct copies extracted last; NULL-key rows are kept as they are."""
+    batch = latest_per_key(_extract_window(spark, params), CONTACT_KEY, TIME_COLUMN)
+    return with_surrogate_key(batch, CONTACT_KEY, CONTACT_SK)
+
+
 @register_job("contact_fact_merge_upsert")
 def run_contact_merge(spark: SparkSession, params: dict):
-    """Upsert the latest extracted copy of each contact into the contact fact.
-
-    The batch is the extract from ``since`` on, reduced per key to the distinct
-    copies with the latest extraction time; NULL-key rows are kept as they are.
-    """
+    """Upsert the latest extracted copy of each contact into the contact fact."""
     spec = contact_fact_spec(params["target"])
-    batch = latest_per_key(_extract_window(spark, params), CONTACT_KEY, TIME_COLUMN)
-    batch = with_surrogate_key(batch, CONTACT_KEY, CONTACT_SK)
+    batch = _merge_batch(spark, params)
     return merge_table(spark, batch, spec.target, spec.natural_key, spec.excluded, bool(params.get("null_safe")))
 
 
+@register_job("contact_merge_audit_trail")
+def run_contact_merge_audit(spark: SparkSession, params: dict) -> None:
+    """Write to ``audit_table`` what the merge with the same parameters would do to each row, and why."""
+    spec = contact_fact_spec(params["target"])
+    with staging(spark) as area:
+        batch = area.read(area.write(_merge_batch(spark, params), "audit_source"))
+        trail = merge_audit_trail(read_table(spark, spec.target), batch, CONTACT_KEY, spec.excluded, [TIME_COLUMN], [TIME_COLUMN])
+        trail = trail.withColumnsRenamed({f"target_{TIME_COLUMN}": "target_crt_dttm", f"source_{TIME_COLUMN}": "source_crt_dttm"})
+        overwrite_table(trail, params["audit_table"])
+
+
 # Acceptance runs over sample tables ------------------------------------------------------
 
 
@@ -291,6 +304,14 @@ def contact_merge_change_counts(spark: SparkSession, source_dir: str) -> DataFra
     return merge_change_counts(target, batch, CONTACT_KEY, AUDIT_COLUMNS)
 
 
+def contact_merge_audit_trail(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Why the contact merge inserts, updates or leaves each row; returns the written audit table."""
+    workspace, target = _loaded_workspace(spark, source_dir)
+    audit = f"{workspace}.merge_audit"
+    _run(spark, workspace, "contact_merge_audit_trail", source_dir=source_dir, target=target, since=FIRST_LOAD_CUTOFF, audit_table=audit)
+    return spark.table(audit)
+
+
 def contact_merge_cardinality_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Keys that would fail a merge of the raw 2026 batch: several batch rows for one target key."""
     rows = _keyed_extract(spark, source_dir)
@@ -535,3 +556,23 @@ SELECT queue_id, count(*) AS contact_rows FROM service_contacts AS c
 WHERE NOT EXISTS (SELECT 1 FROM service_queues AS q WHERE q.queue_id = c.queue_id)
 GROUP BY queue_id
 """
+
+
+def _named_reference(test: str) -> str:
+    return f"list_filter([{', '.join(f'CASE WHEN {test.format(c=c)} THEN {chr(39)}{c}{chr(39)} END' for c in _TRACKED)}], lambda x: x IS NOT NULL)"
+
+
+CONTACT_MERGE_AUDIT_TRAIL_REFERENCE_SQL = f"""
+WITH {_MERGE_INPUTS},
+pairs AS (
+  SELECT s.protocol_no, s.channel_code, {_named_reference("t.{c} <> s.{c}")} AS changed_columns,
+         {_named_reference("(t.{c} IS NULL) <> (s.{c} IS NULL)")} AS null_columns, t.tbl_crt_dttm AS target_crt_dttm, s.tbl_crt_dttm AS source_crt_dttm
+  FROM t0 AS t JOIN s ON {_PAIR}
+)
+SELECT protocol_no, channel_code,
+       CASE WHEN len(changed_columns) > 0 THEN 'updated' WHEN len(null_columns) > 0 THEN 'null_only' ELSE 'unchanged' END AS action,
+       changed_columns, null_columns, target_crt_dttm, source_crt_dttm
+FROM pairs
+UNION ALL
+SELECT protocol_no, channel_code, 'inserted', [], [], NULL, tbl_crt_dttm FROM s WHERE NOT EXISTS (SELECT 1 FROM t0 AS t WHERE {_PAIR})
+"""

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from factloom.functions.keys import with_surrogate_key
 from factloom.operators.audit import lookup_fanout
+from factloom.operators.records import latest_per_key
 from factloom.plans.common import new_workspace, parquet_table, run_in, window
 from factloom.plans.jobs import register_job
-from factloom.plans.loads import AUDIT_COLUMNS, LoadSpec, full_load, incremental_load
+from factloom.plans.loads import AUDIT_COLUMNS, LoadSpec, full_load, incremental_load, merge_load
 from factloom.plans.reference_sql import with_surrogate_key_sql
 from factloom.sources.tables import extract, read_source_tables
 
@@ -58,6 +59,15 @@ def run_step_incremental_load(spark: SparkSession, params: dict):
     return incremental_load(spark, _extract_window(spark, params), step_fact_spec(params["target"]))
 
 
+@register_job("step_fact_merge_upsert")
+def run_step_merge(spark: SparkSession, params: dict):
+    """Upsert the latest later state of each changed step, with the agent's latest team and site."""
+    t = read_source_tables(spark, ("contact_step_updates", "agents"), params.get("source_dir"), params.get("source_database"))
+    updates = latest_per_key(t["contact_step_updates"], STEP_KEY, "logged_at")
+    agents = latest_per_key(t["agents"], ("agent_id",), "snapshot_at")
+    return merge_load(spark, step_rows(spark, updates, agents), step_fact_spec(params["target"]), bool(params.get("null_safe")))
+
+
 def _loaded(spark: SparkSession, source_dir: str, until: str | None = FIRST_LOAD_CUTOFF) -> tuple[str, str]:
     workspace = new_workspace(spark, "step_fact")
     target = f"{workspace}.step_fact"
@@ -81,6 +91,13 @@ def step_fact_incremental_load(spark: SparkSession, source_dir: str) -> DataFram
     return spark.table(target)
 
 
+def step_fact_merge_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load every logged step, then merge the steps' later states; returns the written table."""
+    workspace, target = _loaded(spark, source_dir, until=None)
+    run_in(spark, workspace, "step_fact_merge_upsert", source_dir=source_dir, target=target)
+    return spark.table(target)
+
+
 def step_surrogate_key(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every routing step with the surrogate key of its three-part natural key last."""
     return with_surrogate_key(parquet_table(spark, source_dir, "contact_steps"), STEP_KEY, STEP_SK)
@@ -117,3 +134,21 @@ s AS (SELECT agent_id, count(*) AS step_rows FROM contact_steps WHERE agent_id I
 SELECT a.agent_id, a.agent_rows, s.step_rows, s.step_rows * (a.agent_rows - 1) AS extra_rows
 FROM a JOIN s USING (agent_id)
 """
+_STEP_TRACKED = ("queue_id", "agent_id", "started_at", "ended_at", "outcome", "hold_sec", "team", "site", STEP_SK)
+_STEP_ALL = (*STEP_KEY, *_STEP_TRACKED[:-1], *AUDIT_COLUMNS, STEP_SK)
+_STEP_CHANGED = " OR ".join(f"coalesce(t.{c} <> s.{c}, false)" for c in _STEP_TRACKED)
+_STEP_PAIR = " AND ".join(f"t.{k} = s.{k}" for k in STEP_KEY)
+_UPDATES_REFERENCE = """
+SELECT s.protocol_no, s.channel_code, s.step_no, s.queue_id, s.agent_id, s.started_at, s.ended_at,
+       s.outcome, s.hold_sec, a.team, a.site, s.logged_at AS tbl_crt_dttm, s.logged_at AS tbl_updt_dttm
+FROM (SELECT DISTINCT * FROM contact_step_updates QUALIFY rank() OVER (PARTITION BY protocol_no, channel_code, step_no ORDER BY logged_at DESC) = 1) AS s
+LEFT JOIN (SELECT DISTINCT * FROM agents QUALIFY rank() OVER (PARTITION BY agent_id ORDER BY snapshot_at DESC) = 1) AS a ON s.agent_id = a.agent_id
+"""
+STEP_FACT_MERGE_UPSERT_REFERENCE_SQL = f"""
+WITH t AS ({STEP_FACT_FULL_LOAD_REFERENCE_SQL}),
+s AS ({with_surrogate_key_sql(_UPDATES_REFERENCE, STEP_KEY, STEP_SK)})
+SELECT {", ".join(f"CASE WHEN s.step_no IS NOT NULL AND ({_STEP_CHANGED}) THEN s.{c} ELSE t.{c} END AS {c}" if c in _STEP_TRACKED else f"t.{c}" for c in _STEP_ALL)}
+FROM t LEFT JOIN s ON {_STEP_PAIR}
+UNION ALL
+SELECT * FROM s WHERE NOT EXISTS (SELECT 1 FROM t WHERE {_STEP_PAIR})
+"""
