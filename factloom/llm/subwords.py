@@ -66,21 +66,27 @@ def encode_words(words: DataFrame, pieces: DataFrame) -> DataFrame:
     letter = F.hex(F.encode(F.substring("word", F.col("start"), F.lit(1)), "UTF-8"))
     octets = F.transform(F.sequence(F.lit(1), F.length(letter), F.lit(2)), lambda at: F.conv(F.substring(letter, at, F.lit(2)), 16, 10).cast("int"))
     spelling = starts.select("word", "start", F.lit(1).alias("length"), F.lit(BYTES_SCORE).alias("score"), F.transform(octets, lambda b: F.element_at(byte_ids, b + 1)).alias("ids"))
-    lattice = edges.union(spelling).groupBy("word").agg(F.sort_array(F.collect_list(F.struct((F.col("start") + F.col("length")).alias("end"), "start", "score", "ids"))).alias("edges"))
+    edge = F.struct("score", (-F.col("start")).alias("back"), "ids")
+    ends = edges.union(spelling).groupBy("word", (F.col("start") + F.col("length")).alias("end")).agg(F.collect_list(edge).alias("edges"))
+    lattice = ends.groupBy("word").agg(F.sort_array(F.collect_list(F.struct("end", "edges"))).alias("ends"))
 
     path = "struct<score: double, ids: array<int>>"
     begin = F.array(F.struct(F.lit(0.0).alias("score"), F.array().cast("array<int>").alias("ids")).cast(path))
 
-    def extend(best: Column, edge: Column) -> Column:
-        """``best[p]`` is the best path to position p + 1; edges come ordered by their end."""
-        before = F.element_at(best, edge["start"])
-        offered = F.struct((before["score"] + edge["score"]).alias("score"), F.concat(before["ids"], edge["ids"]).alias("ids")).cast(path)
-        reached = F.size(best) >= edge["end"]
-        last = F.element_at(best, -1)
-        better = F.when(offered["score"] > last["score"], offered).otherwise(last)
-        return F.when(~reached, F.concat(best, F.array(offered))).otherwise(F.concat(F.slice(best, 1, F.size(best) - 1), F.array(better)))
+    def extend(best: Column, end: Column) -> Column:
+        """Append the best path to the next position; ``best[p]`` is the one to position p + 1.
 
-    return lattice.select("word", F.aggregate("edges", begin, extend, lambda best: F.element_at(best, -1)["ids"]).alias("ids"))
+        Only the winning edge's path is built; of equal scores the longest last piece wins.
+        """
+
+        def path_to(edge: Column) -> Column:
+            return F.element_at(best, -edge["back"])
+
+        offers = F.transform(end["edges"], lambda edge: F.struct((path_to(edge)["score"] + edge["score"]).alias("score"), edge["back"].alias("back"), edge["ids"].alias("ids")))
+        winner = F.transform(F.array(F.array_max(offers)), lambda edge: F.struct(edge["score"].alias("score"), F.concat(path_to(edge)["ids"], edge["ids"]).alias("ids")).cast(path))
+        return F.concat(best, winner)
+
+    return lattice.select("word", F.aggregate("ends", begin, extend, lambda best: F.element_at(best, -1)["ids"]).alias("ids"))
 
 
 def encode_texts(texts: DataFrame, pieces: DataFrame, keys: list[str]) -> DataFrame:
