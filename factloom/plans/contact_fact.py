@@ -263,7 +263,8 @@ def _target_and_batch(spark: SparkSession, source_dir: str) -> tuple[DataFrame,
 def contact_new_records(spark: SparkSession, source_dir: str) -> DataFrame:
     """Keyed extract rows whose natural key the 2025 contact fact does not hold."""
     workspace, target = _loaded_workspace(spark, source_dir)
-    return new_records(_keyed_extract(spark, source_dir), spark.table(target), CONTACT_KEY)
+    fresh = new_records(contact_extract(spark, source_dir), spark.table(target), CONTACT_KEY)
+    return with_surrogate_key(fresh, CONTACT_KEY, CONTACT_SK)
 
 
 def contact_merge_match(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -75,7 +75,7 @@ def job_names() -> list[str]:
     return sorted(_JOBS)
 
 
-_PLAN_MODULES = ("contact_fact", "dimensions", "order_fact", "step_fact", "survey_fact")
+_PLAN_MODULES = ("contact_fact", "contact_marts", "dimensions", "order_fact", "step_fact", "survey_fact")
 
 
 def _load_catalog() -> None:

@@ -81,8 +81,8 @@ def order_fact_incremental_load(spark: SparkSession, source_dir: str) -> DataFra
 def order_fact_new_records(spark: SparkSession, source_dir: str) -> DataFrame:
     """Keyed, enriched orders whose natural key the pre-1999 order fact lacks."""
     _, target = _loaded(spark, source_dir)
-    keyed = with_surrogate_key(_extract_window(spark, {"source_dir": source_dir}), ORDER_KEY, ORDER_SK)
-    return new_records(keyed, spark.table(target), ORDER_KEY)
+    fresh = new_records(_extract_window(spark, {"source_dir": source_dir}), spark.table(target), ORDER_KEY)
+    return with_surrogate_key(fresh, ORDER_KEY, ORDER_SK)
 
 
 def order_fact_empty_increment(spark: SparkSession, source_dir: str) -> DataFrame:
