@@ -54,39 +54,38 @@ def encode_words(words: DataFrame, pieces: DataFrame) -> DataFrame:
     """``word`` and its piece ``ids`` for every row of ``words``, distinct words.
 
     The piece table is broadcast: a model holds some ten thousand pieces, whatever the corpus.
+    Words are shuffled once, before they are exploded, so a word's edges meet where they arise.
     """
     spelled = {row["byte"]: row["id"] for row in pieces.where("byte IS NOT NULL").collect()}
     byte_ids = F.array(*[F.lit(spelled[b]) for b in range(256)])
     vocabulary = pieces.where("piece IS NOT NULL").select("piece", "id", "score")
     longest = vocabulary.agg(F.max(F.length("piece"))).first()[0]
-    starts = words.select("word", F.explode(F.sequence(F.lit(1), F.length("word"))).alias("start"))
+    starts = words.repartition("word").select("word", F.explode(F.sequence(F.lit(1), F.length("word"))).alias("start"))
     lengths = F.sequence(F.lit(1), F.least(F.lit(longest), F.length("word") - F.col("start") + 1))
     substrings = starts.select("word", "start", F.explode(lengths).alias("length")).withColumn("piece", F.substring("word", F.col("start"), F.col("length")))
-    edges = substrings.join(F.broadcast(vocabulary), "piece").select("word", "start", "length", "score", F.array("id").alias("ids"))
-    letter = F.hex(F.encode(F.substring("word", F.col("start"), F.lit(1)), "UTF-8"))
+    found = substrings.join(F.broadcast(vocabulary), "piece", "left").where("id IS NOT NULL OR length = 1")
+    letter = F.hex(F.encode("piece", "UTF-8"))
     octets = F.transform(F.sequence(F.lit(1), F.length(letter), F.lit(2)), lambda at: F.conv(F.substring(letter, at, F.lit(2)), 16, 10).cast("int"))
-    spelling = starts.select("word", "start", F.lit(1).alias("length"), F.lit(BYTES_SCORE).alias("score"), F.transform(octets, lambda b: F.element_at(byte_ids, b + 1)).alias("ids"))
-    edge = F.struct("score", (-F.col("start")).alias("back"), "ids")
-    ends = edges.union(spelling).groupBy("word", (F.col("start") + F.col("length")).alias("end")).agg(F.collect_list(edge).alias("edges"))
-    lattice = ends.groupBy("word").agg(F.sort_array(F.collect_list(F.struct("end", "edges"))).alias("ends"))
+    spelled_letter = F.transform(octets, lambda b: F.element_at(byte_ids, b + 1))
+    ids = F.when(F.col("id").isNotNull(), F.array("id")).otherwise(spelled_letter)
+    edge = F.struct((F.col("start") + F.col("length")).alias("end"), "start", F.coalesce("score", F.lit(BYTES_SCORE)).alias("score"), ids.alias("ids"))
+    lattice = found.groupBy("word").agg(F.sort_array(F.collect_list(edge)).alias("edges"))
 
     path = "struct<score: double, ids: array<int>>"
     begin = F.array(F.struct(F.lit(0.0).alias("score"), F.array().cast("array<int>").alias("ids")).cast(path))
 
-    def extend(best: Column, end: Column) -> Column:
-        """Append the best path to the next position; ``best[p]`` is the one to position p + 1.
+    def follow(best: Column, edge: Column) -> Column:
+        """Take an edge; ``best[p]`` is the best path to position p + 1, and its last one is still open.
 
-        Only the winning edge's path is built; of equal scores the longest last piece wins.
+        Edges come by end and then by start, so of equal scores the longest last piece wins.
         """
+        before = F.element_at(best, edge["start"])
+        score = before["score"] + edge["score"]
+        reached = F.array(F.struct(score.alias("score"), F.concat(before["ids"], edge["ids"]).alias("ids")).cast(path))
+        better = score > F.element_at(best, -1)["score"]
+        return F.when(F.size(best) < edge["end"], F.concat(best, reached)).when(better, F.concat(F.slice(best, 1, edge["end"] - 1), reached)).otherwise(best)
 
-        def path_to(edge: Column) -> Column:
-            return F.element_at(best, -edge["back"])
-
-        offers = F.transform(end["edges"], lambda edge: F.struct((path_to(edge)["score"] + edge["score"]).alias("score"), edge["back"].alias("back"), edge["ids"].alias("ids")))
-        winner = F.transform(F.array(F.array_max(offers)), lambda edge: F.struct(edge["score"].alias("score"), F.concat(path_to(edge)["ids"], edge["ids"]).alias("ids")).cast(path))
-        return F.concat(best, winner)
-
-    return lattice.select("word", F.aggregate("ends", begin, extend, lambda best: F.element_at(best, -1)["ids"]).alias("ids"))
+    return lattice.select("word", F.aggregate("edges", begin, follow, lambda best: F.element_at(best, -1)["ids"]).alias("ids"))
 
 
 def encode_texts(texts: DataFrame, pieces: DataFrame, keys: list[str]) -> DataFrame:
