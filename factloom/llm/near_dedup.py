@@ -186,9 +186,11 @@ def near_duplicates(documents: DataFrame, least: float = SIMILARITY, sketches: i
     first = members.groupBy("digest").agg(F.min("doc_id").alias("text_id"))
     first = stored(first, "distinct_texts")
     texts = rows.join(first.select(F.col("text_id").alias("doc_id")), "doc_id", "left_semi").select(F.col("doc_id").alias("text_id"), "text")
-    candidates = stored(candidate_links(_sketch_rows(texts, sketches, kept)), "candidates")
+    candidates = stored(candidate_links(stored(_sketch_rows(texts, sketches, kept), "sketches")), "candidates")
     ends = candidates.select(F.explode(F.array("a", "b")).alias("text_id")).distinct()
-    links = stored(verified_links(texts.join(ends, "text_id", "left_semi"), candidates, least), "links")
+    # Read from storage, the texts meet the links in plain joins, which Spark splits where one text has very many links.
+    compared = stored(texts.join(ends, "text_id", "left_semi"), "compared_texts")
+    links = stored(verified_links(compared, candidates, least), "links")
     classes = connected_components(links.select("a", "b"))
     degree = links.select(F.explode(F.array("a", "b")).alias("text_id")).groupBy("text_id").agg(F.count("*").alias("links"))
     labelled = first.join(classes.withColumnRenamed("node", "text_id"), "text_id", "left").join(degree, "text_id", "left")
