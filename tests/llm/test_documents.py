@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 from factloom.llm.components import connected_components
 from factloom.llm.exact_dedup import exact_duplicates
 from factloom.llm.language import fit_languages, identify_languages
-from factloom.llm.near_dedup import aligned_similarity, near_duplicates, shingle_hashes
+from factloom.llm.near_dedup import aligned_similarity, near_duplicates, order_sketches, shingle_hashes
 from factloom.llm.packing import best_fit_plan, pack_documents
 from factloom.llm.pii import email_spans, fixed_spans, personal_data, without_spans
 from factloom.llm.token_files import token_counts
@@ -74,6 +74,27 @@ def test_near_duplicates_join_edited_copies_only(spark):
     assert len(shingle_hashes("a b c d e f")) == 2
 
 
+def test_near_duplicates_without_their_original(spark):
+    # Made-up copies of an absent text, edited so much that few of them are near duplicates of each other.
+    rng = random.Random(8)
+    words = [f"w{rng.randrange(5000)}" for _ in range(200)]
+    texts = []
+    for copy in range(150):
+        edited = list(words)
+        for place in rng.sample(range(200), 3):
+            edited[place] = f"changed{copy}"
+        texts.append(" ".join(edited))
+    shingles = [shingle_hashes(text) for text in texts]
+    sketches = [set(order_sketches(x).tolist()) for x in shingles]
+    links = [(i, j) for j in range(150) for i in range(j) if sketches[i] & sketches[j] and aligned_similarity(shingles[i], shingles[j])]
+    expected = list(range(150))
+    for i, j in links:
+        low, high = sorted((expected[i], expected[j]))
+        expected = [low if c == high else c for c in expected]
+    assert [row["class_id"] for row in near_duplicates(table(spark, list(enumerate(texts)))).orderBy("doc_id").collect()] == expected
+    assert 1 < len(set(expected)) < 150
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(n, n + 1) for n in range(40)] + [(100, 101)], "a long, b long")
     found = {row["node"]: row["component"] for row in connected_components(edges).collect()}
