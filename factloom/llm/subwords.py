@@ -103,17 +103,20 @@ def encode_texts(texts: DataFrame, pieces: DataFrame, keys: list[str]) -> DataFr
     return coded.withColumn("n_pieces", F.size("ids").cast("long"))
 
 
-def decode_pieces(coded: DataFrame, pieces: DataFrame, keys: list[str]) -> DataFrame:
-    """Texts of rows with piece ``ids``: ``keys``, which must identify them, and ``text``."""
+def decode_pieces(coded: DataFrame, pieces: DataFrame) -> DataFrame:
+    """The rows of ``coded`` with the ``text`` that their piece ``ids`` spell; NULL if there are none.
+
+    The bytes of all pieces are a constant of the plan, so every row is decoded where it is.
+    """
     octets = F.coalesce(F.hex(F.encode("piece", "UTF-8")), F.lpad(F.hex("byte"), 2, "0"))
-    spelled = pieces.select(F.col("id").alias("piece_id"), octets.alias("octets"))
-    placed = coded.select(*keys, F.posexplode("ids").alias("piece_place", "piece_id")).join(spelled, "piece_id")
-    joined = placed.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("piece_place", "octets"))).alias("parts"))
-    text = F.decode(F.unhex(F.array_join(F.transform("parts", lambda part: part["octets"]), "")), "UTF-8")
-    return joined.select(*keys, F.substring(F.replace(text, F.lit(SPACE), F.lit(" ")), 2, 2**31 - 1).alias("text"))
+    spelled = {row["id"]: row["octets"] for row in pieces.select("id", octets.alias("octets")).collect()}
+    table = F.split(F.lit(",".join(spelled.get(i, "") for i in range(max(spelled) + 1))), ",")
+    text = F.decode(F.unhex(F.array_join(F.transform("ids", lambda i: F.element_at(table, i + 1)), "")), "UTF-8")
+    return coded.withColumn("text", F.when(F.size("ids") > 0, F.substring(F.replace(text, F.lit(SPACE), F.lit(" ")), 2, 2**31 - 1)))
 
 
-def conversation_pieces(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Piece ids of every turn of ``<source_dir>/conversations.parquet``."""
-    turns = spark.read.parquet(f"{source_dir}/conversations.parquet")
-    return encode_texts(turns, piece_table(spark, tokenizer_file(MODEL)), ["conv_id", "turn", "role"])
+def document_pieces(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Piece ids of every document of ``<source_dir>/documents.parquet``, and the text decoded from them."""
+    pieces = piece_table(spark, tokenizer_file(MODEL))
+    coded = encode_texts(spark.read.parquet(f"{source_dir}/documents.parquet"), pieces, ["doc_id"])
+    return decode_pieces(stored(coded, "pieces"), pieces)

@@ -6,7 +6,7 @@ import numpy as np
 
 from factloom.llm.nearest import hilbert_keys, nearest_neighbours
 from factloom.llm.pages import extract_main_text
-from factloom.llm.subwords import MODEL, decode_pieces, encode_texts, piece_table
+from factloom.llm.subwords import MODEL, decode_pieces, document_pieces, encode_texts, piece_table
 from factloom.llm.tokens import tokenizer_file
 from factloom.llm.warc import archive_round_trip
 
@@ -59,4 +59,12 @@ def test_subwords_round_trip(spark):
     texts = ["Hello  world", " a\nb\t", "漢字 😀 é", "", None, "x" * 200]
     pieces = piece_table(spark, tokenizer_file(MODEL))
     coded = encode_texts(spark.createDataFrame(list(enumerate(texts)), "id long, text string"), pieces, ["id"])
-    assert {row["id"]: row["text"] for row in decode_pieces(coded, pieces, ["id"]).collect()} == {n: text for n, text in enumerate(texts) if text is not None}
+    assert {row["id"]: row["text"] for row in decode_pieces(coded, pieces).collect()} == dict(enumerate(texts))
+
+
+def test_documents_are_encoded_and_decoded(spark, tmp_path):
+    texts = {1: "One  text, two", 2: "", 3: "漢字 é\n"}
+    spark.createDataFrame(list(texts.items()), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = document_pieces(spark, str(tmp_path)).collect()
+    assert {row["doc_id"]: row["text"] for row in found} == texts
+    assert all(row["n_pieces"] == len(row["ids"]) > 0 for row in found)
