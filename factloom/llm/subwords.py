@@ -3,22 +3,27 @@
 Every distinct word of the corpus is encoded once.  Its substrings of bounded
 length are exploded into rows and equi-joined to the piece table; the matches are
 the edges of the word's lattice.  Grouped by word, a fold over the word's positions
-keeps the best-scoring path to each, as the Viterbi algorithm does.  Letters that no
-piece covers are spelled in byte pieces, so decoding returns every text exactly.
+keeps the best-scoring path to each, as the Viterbi algorithm does.  Very long words,
+such as whole texts without spaces, would make too many rows that repeat them; they
+are folded one by one with back-pointers, by the same rule.  Letters that no piece
+covers are spelled in byte pieces, so decoding returns every text exactly.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from math import log
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from factloom.llm.storage import stored
+from factloom.llm.storage import map_texts, stored
 from factloom.llm.tokens import tokenizer_file
 
 SPACE = "▁"
+#: Longer words are folded one by one.
 WORD_LETTERS = 48
 #: Score of a letter spelled in bytes, below that of any path of pieces through a word.
 BYTES_SCORE = -1e9
@@ -45,9 +50,44 @@ def piece_table(spark: SparkSession, model_path: str) -> DataFrame:
 
 
 def split_words(text: Column) -> Column:
-    """A text's words, each with the spaces before it; long ones are cut at ``WORD_LETTERS``."""
+    """A text's words, each with the spaces before it."""
     marked = F.concat(F.lit(SPACE), F.replace(text, F.lit(" "), F.lit(SPACE)))
-    return F.regexp_extract_all(marked, F.lit(f"(?s){SPACE}{{1,{WORD_LETTERS // 2}}}[^{SPACE}]{{0,{WORD_LETTERS // 2}}}|[^{SPACE}]{{1,{WORD_LETTERS}}}"), F.lit(0))
+    return F.regexp_extract_all(marked, F.lit(f"(?s){SPACE}++[^{SPACE}]*+"), F.lit(0))
+
+
+def best_path(word: str, vocabulary: dict[str, tuple[int, float]], spelled: dict[int, int], longest: int) -> list[int]:
+    """Piece ids of the best path through ``word``; of equal scores the longest last piece wins."""
+    scores, starts = [0.0], [0]
+    for end in range(1, len(word) + 1):
+        best, best_start = float("-inf"), end - 1
+        for start in range(max(0, end - longest), end):
+            found = vocabulary.get(word[start:end])
+            if found or start == end - 1:
+                score = scores[start] + (found[1] if found else BYTES_SCORE)
+                if score > best:
+                    best, best_start = score, start
+        scores.append(best)
+        starts.append(best_start)
+    ids, end = [], len(word)
+    while end:
+        piece = word[starts[end] : end]
+        ids += [vocabulary[piece][0]] if piece in vocabulary else [spelled[b] for b in reversed(piece.encode())]
+        end = starts[end]
+    return ids[::-1]
+
+
+def encode_long_words(words: DataFrame, pieces: DataFrame) -> DataFrame:
+    """``word`` and its piece ``ids``, in time and memory that grow with the length of a word only."""
+    rows = pieces.collect()
+    vocabulary = {row["piece"]: (row["id"], row["score"]) for row in rows if row["piece"] is not None}
+    spelled = {row["byte"]: row["id"] for row in rows if row["byte"] is not None}
+    longest = max(map(len, vocabulary))
+
+    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield batch.assign(ids=[best_path(word, vocabulary, spelled, longest) for word in batch["word"]])
+
+    return map_texts(words.select("word"), encode, "word string, ids array<int>")
 
 
 def encode_words(words: DataFrame, pieces: DataFrame) -> DataFrame:
@@ -96,7 +136,9 @@ def encode_texts(texts: DataFrame, pieces: DataFrame, keys: list[str]) -> DataFr
     """
     rows = stored(texts.select(*keys, "text").withColumn("row", F.monotonically_increasing_id()), "texts")
     placed = rows.select("row", F.posexplode(split_words(F.col("text"))).alias("place", "word"))
-    codes = stored(encode_words(placed.select("word").distinct(), pieces), "words")
+    words = stored(placed.select("word").distinct(), "distinct_words")
+    is_long = F.length("word") > WORD_LETTERS
+    codes = stored(encode_words(words.where(~is_long), pieces).union(encode_long_words(words.where(is_long), pieces)), "words")
     found = placed.join(codes, "word").groupBy("row").agg(F.sort_array(F.collect_list(F.struct("place", "ids"))).alias("parts"))
     ids = F.flatten(F.transform("parts", lambda part: part["ids"]))
     coded = rows.select("row", *keys).join(found, "row", "left").select(*keys, F.coalesce(ids, F.array().cast("array<int>")).alias("ids"))

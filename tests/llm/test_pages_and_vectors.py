@@ -6,7 +6,7 @@ import numpy as np
 
 from factloom.llm.nearest import hilbert_keys, nearest_neighbours
 from factloom.llm.pages import extract_main_text
-from factloom.llm.subwords import MODEL, decode_pieces, document_pieces, encode_texts, piece_table
+from factloom.llm.subwords import MODEL, best_path, decode_pieces, document_pieces, encode_texts, piece_table
 from factloom.llm.tokens import tokenizer_file
 from factloom.llm.warc import archive_round_trip
 
@@ -68,3 +68,15 @@ def test_documents_are_encoded_and_decoded(spark, tmp_path):
     found = document_pieces(spark, str(tmp_path)).collect()
     assert {row["doc_id"]: row["text"] for row in found} == texts
     assert all(row["n_pieces"] == len(row["ids"]) > 0 for row in found)
+
+
+def test_subwords_take_the_best_path_through_long_words(spark):
+    pieces = piece_table(spark, tokenizer_file(MODEL))
+    rows = pieces.collect()
+    vocabulary = {row["piece"]: (row["id"], row["score"]) for row in rows if row["piece"]}
+    spelled = {row["byte"]: row["id"] for row in rows if row["byte"] is not None}
+    texts = ["Donaudampfschifffahrtsgesellschaft", "internationalization" * 5, " " * 70 + "x", "漢字😀" * 30, "information" * 20_000]
+    found = encode_texts(spark.createDataFrame(list(enumerate(texts)), "id long, text string"), pieces, ["id"])
+    for row in found.collect():
+        assert row["ids"] == best_path("▁" + texts[row["id"]].replace(" ", "▁"), vocabulary, spelled, 16)
+    assert {row["id"]: row["text"] for row in decode_pieces(found, pieces).collect()} == dict(enumerate(texts))
