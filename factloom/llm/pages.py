@@ -2,11 +2,11 @@
 
 A page is read once into elements.  Elements whose tag or class names them as
 navigation, advertising, forms, comments and the like are left out.  What remains
-of a site's template gives itself away by repetition: every element outside the
-article is hashed with all it contains, Spark counts on how many different pages
-of a host each hash occurs, and elements that recur on many of them are removed.
-Elements inside an article are never removed for recurring, since copies of an
-article repeat all of its paragraphs.
+of a site's template gives itself away by repetition: every element is hashed with
+all it contains, Spark counts on how many different pages of a host each hash
+occurs, and elements that recur on many of them are removed.  Copies of an article
+repeat all of its paragraphs, so an element that holds a part of an article counts
+once for all pages whose article is otherwise the same, judged by its longest block.
 """
 
 from __future__ import annotations
@@ -51,7 +51,7 @@ class Element:
 
 
 def read_page(html: str) -> tuple[list[tuple[str, bool]], list[tuple[int, int, int]]]:
-    """Blocks of text with whether they belong to an article, and (hash, first block, end) of each element outside."""
+    """Blocks of text with whether they belong to an article, and (hash, first block, end) of each element."""
     blocks: list[tuple[str, bool]] = []
     elements: list[tuple[int, int, int]] = []
     text: list[str] = []
@@ -69,7 +69,7 @@ def read_page(html: str) -> tuple[list[tuple[str, bool]], list[tuple[int, int, i
                 flush()
             done = stack.pop()
             stack[-1].content = crc32(done.content.to_bytes(4, "little"), stack[-1].content)
-            if not done.article and not done.out and done.tag not in INLINE and len(blocks) > done.first_block:
+            if not done.out and done.tag not in INLINE and len(blocks) > done.first_block:
                 elements.append((done.content, done.first_block, len(blocks)))
 
     at = 0
@@ -121,12 +121,29 @@ def read_page(html: str) -> tuple[list[tuple[str, bool]], list[tuple[int, int, i
 
 
 def main_text(html: str | None, templates: set[int]) -> str:
-    """The article's blocks, or those of the whole page if it has no article, joined by line breaks."""
+    """The article's blocks, or those of the whole page if it has no article, without templates, joined by line breaks."""
     blocks, elements = read_page(html or "")
-    if any(article for _, article in blocks):
-        return "\n".join(block for block, article in blocks if article)
+    whole_page = not any(article for _, article in blocks)
     removed = {n for content, first, end in elements if content in templates for n in range(first, end)}
-    return "\n".join(block for n, (block, _) in enumerate(blocks) if n not in removed)
+    return "\n".join(block for n, (block, article) in enumerate(blocks) if n not in removed and (article or whole_page))
+
+
+def page_elements(html: str) -> set[tuple[int, int]]:
+    """(page, hash) of each element, and hash 0 for the page.
+
+    For an element with a part of the article, the longest other block of the article stands for the page.
+    """
+    page = crc32(html.encode("utf-8", "surrogatepass"))
+    blocks, elements = read_page(html)
+    found = {(page, 0)}
+    longest = sorted((n for n, (_, article) in enumerate(blocks) if article), key=lambda n: -len(blocks[n][0]))
+    for content, first, end in elements:
+        if any(article for _, article in blocks[first:end]):
+            other = next((blocks[n][0] for n in longest if not first <= n < end), "")
+            found.add((crc32(other.encode("utf-8", "surrogatepass")), content))
+        else:
+            found.add((page, content))
+    return found
 
 
 def host_of(url: Column) -> Column:
@@ -145,8 +162,7 @@ def site_templates(pages: DataFrame, least_pages: int = LEAST_PAGES, least_share
         for batch in batches:
             found = []
             for host, html in zip(batch["host"], batch["html"], strict=True):
-                page = crc32(html.encode("utf-8", "surrogatepass"))
-                found += [(host, page, content) for content in {0} | {content for content, _, _ in read_page(html)[1]}]
+                found += [(host, page, content) for page, content in page_elements(html)]
             yield pd.DataFrame(found, columns=["host", "page", "content"])
 
     seen = pages.where("html IS NOT NULL").select(host_of(F.col("url")).alias("host"), "html").mapInPandas(hashes, "host string, page long, content long")

@@ -44,6 +44,14 @@ def test_main_text_leaves_out_templates(spark):
     assert found[41] == "" and found[42] == "a < b <"
 
 
+def test_main_text_leaves_out_templates_inside_articles(spark):
+    box = "<div class='x1'><p>Read our other stories, they are much longer than this one</p></div>"
+    own = [(n, "http://a.example/x", f"<main><p>Story {n} begins</p>{box}<p>It ends {n}</p></main>", "k", "h") for n in range(30)]
+    copies = [(n, "http://b.example/x", f"<p>{n}</p><div><article><p>The same story</p><p>on all pages</p></article></div>", "k", "h") for n in range(30, 60)]
+    found = {row["page_id"]: row["text"] for row in extract_main_text(spark.createDataFrame(own + copies, PAGE)).collect()}
+    assert found == {n: f"Story {n} begins\nIt ends {n}" if n < 30 else "The same story\non all pages" for n in range(60)}
+
+
 def test_archives_return_every_page(spark):
     long = "é" * 60
     html = {1: long, 2: long, 3: "short", 4: "short", 5: None, 6: "a\r\n\r\nb" * 50}
