@@ -13,21 +13,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factloom.llm.exact_dedup import exact_duplicates
-from factloom.llm.language import UNDETERMINED, fit_languages, identify_languages
+from factloom.llm.language import UNDETERMINED, fit_languages, identify_languages, least_score
 from factloom.llm.near_dedup import near_duplicates
 from factloom.llm.packing import TOKENIZER, pack_documents
 from factloom.llm.pii import personal_data, without_spans
 from factloom.llm.storage import stored
 from factloom.llm.tokens import tokenizer_file
 
+JUDGED_LETTERS = 200
+
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     return docs.join(stored(dropped.select("doc_id"), "dropped"), "doc_id", "left_anti").select(docs.columns)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without any text in a language."""
-    return _without(docs, identify_languages(docs, fit_languages(docs)).where(F.col("lang_pred") == UNDETERMINED))
+    """Drop documents without letters, and those that resemble no language of the labelled documents.
+
+    Texts of fewer than ``JUDGED_LETTERS`` characters say too little for the latter and stay.
+    """
+    model = fit_languages(docs)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = stored(identify_languages(docs, model), "languages")
+    unclear = found.where(F.col("score") < least_score(docs, found, len(model.languages))).select("doc_id")
+    judged = docs.where(F.length("text") >= JUDGED_LETTERS).select("doc_id")
+    return _without(docs, found.where(F.col("lang_pred") == UNDETERMINED).select("doc_id").union(unclear.join(judged, "doc_id")))
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -237,6 +237,17 @@ def identify_languages(documents: DataFrame, model: LanguageModel | None) -> Dat
     return map_texts(documents.select(F.col("doc_id").cast("long"), "text"), predict, "doc_id long, lang_pred string, score double")
 
 
+def least_score(documents: DataFrame, found: DataFrame, languages: int) -> float:
+    """The score below which a text of some length resembles none of the ``languages``.
+
+    It lies two fifths of the way from a mere guess to what 99 of 100 rightly identified labelled
+    documents reach, so clean texts pass and bad ones among the labelled hardly matter.
+    """
+    labels = documents.where("lang IS NOT NULL").select(F.col("doc_id").cast("long"), F.col("lang").alias("lang_pred"))
+    usual = found.join(labels, ["doc_id", "lang_pred"]).agg(F.percentile_approx("score", 0.01, 10_000)).first()[0]
+    return 0.6 / languages + 0.4 * usual if usual is not None else 0.0
+
+
 def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Predicted language of every document, learned from the labelled documents that aren't held out."""
     documents = spark.read.parquet(f"{source_dir}/documents.parquet")
