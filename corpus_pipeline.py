@@ -3,8 +3,9 @@
 Every stage takes the documents its predecessor kept and returns those it keeps,
 with the same columns; the last returns the packed training sequences.  Each
 stage's result is written as Parquet and read again, so a lost executor never costs
-more than the stage it worked on.  Stages that remove documents do so by
-``doc_id``: rows that repeat an id stay or go together.
+more than the stage it worked on.  Stages that remove or change documents
+number the rows they get and decide on each by its number, so rows that repeat an
+id, with the same text or another, don't affect each other.
 """
 
 from __future__ import annotations
@@ -23,8 +24,26 @@ from factloom.llm.tokens import tokenizer_file
 JUDGED_LETTERS = 200
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    return docs.join(stored(dropped.select("doc_id"), "dropped"), "doc_id", "left_anti").select(docs.columns)
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The stored rows of ``docs`` with a unique ``row``."""
+    return stored(docs.withColumn("row", F.monotonically_increasing_id()), "numbered")
+
+
+def _by_row(rows: DataFrame) -> DataFrame:
+    """Numbered rows as the operators take them, with the number for an id."""
+    return rows.withColumn("doc_id", F.col("row")).drop("row")
+
+
+def _without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    return rows.join(stored(dropped.select("row"), "dropped"), "row", "left_anti").drop("row")
+
+
+def _one_of_each(rows: DataFrame, groups: DataFrame, largest: bool) -> DataFrame:
+    """Keep the row with the largest or the smallest ``doc_id`` of each group (``row``, ``group``); NULL ids come last."""
+    members = groups.join(rows.select("row", "doc_id"), "row")
+    best = F.max(F.struct("doc_id", "row")) if largest else F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))
+    chosen = members.groupBy("group").agg(best.alias("best")).select("best.row")
+    return rows.join(stored(chosen, "chosen"), "row", "left_semi").drop("row")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,27 +54,32 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     model = fit_languages(docs)
     if model is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = stored(identify_languages(docs, model), "languages")
-    unclear = found.where(F.col("score") < least_score(docs, found, len(model.languages))).select("doc_id")
-    judged = docs.where(F.length("text") >= JUDGED_LETTERS).select("doc_id")
-    return _without(docs, found.where(F.col("lang_pred") == UNDETERMINED).select("doc_id").union(unclear.join(judged, "doc_id")))
+    rows = _numbered(docs)
+    found = stored(identify_languages(_by_row(rows), model), "languages")
+    least = least_score(_by_row(rows), found, len(model.languages))
+    found = found.withColumnRenamed("doc_id", "row")
+    judged = rows.where(F.length("text") >= JUDGED_LETTERS).select("row")
+    return _without(rows, found.where(F.col("lang_pred") == UNDETERMINED).select("row").union(found.where(F.col("score") < least).select("row").join(judged, "row")))
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each text."""
-    return _without(docs, exact_duplicates(docs).where("NOT kept"))
+    rows = _numbered(docs)
+    return _one_of_each(rows, exact_duplicates(_by_row(rows)).select(F.col("doc_id").alias("row"), F.col("keep_id").alias("group")), largest=True)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each near-duplicate class."""
-    return _without(docs, near_duplicates(docs).where("NOT kept"))
+    rows = _numbered(docs)
+    return _one_of_each(rows, near_duplicates(_by_row(rows)).select(F.col("doc_id").alias("row"), F.col("class_id").alias("group")), largest=False)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by its kind; ``n_chars`` follows the new text."""
-    found = stored(personal_data(docs).where("spans != ''").select("doc_id", "spans").distinct(), "spans")
+    numbered = _numbered(docs)
+    found = stored(personal_data(_by_row(numbered)).where("spans != ''").select(F.col("doc_id").alias("row"), "spans"), "spans")
     masked = F.udf(lambda text, spans: without_spans(text, spans), "string")
-    rows = docs.join(found, "doc_id", "left")
+    rows = numbered.join(found, "row", "left")
     text = F.when(F.col("spans").isNotNull(), masked("text", "spans")).otherwise(F.col("text"))
     rows = rows.withColumn("text", text)
     return rows.withColumn("n_chars", F.when(F.col("spans").isNotNull(), F.length("text").cast("long")).otherwise(F.col("n_chars"))).select(docs.columns)

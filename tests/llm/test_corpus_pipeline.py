@@ -2,7 +2,7 @@
 
 import random
 
-from corpus_pipeline import keep_known_languages
+from corpus_pipeline import drop_exact_duplicates, drop_near_duplicates, keep_known_languages, mask_personal_data
 
 DOCS = "doc_id long, text string, lang string, n_chars long"
 
@@ -22,3 +22,15 @@ def test_language_stage_drops_texts_unlike_any_language(spark):
 def test_language_stage_without_labels_keeps_texts_with_letters(spark):
     docs = spark.createDataFrame([(1, "some text", None, 9), (2, "12 !", None, 4), (3, None, None, 0), (4, "漢字", None, 2)], DOCS)
     assert {row["doc_id"] for row in keep_known_languages(spark, docs, "").collect()} == {1, 4}
+
+
+def test_rows_that_repeat_an_id_are_handled_each(spark):
+    # Made-up texts and addresses.
+    rows = [(1, "same text"), (1, "same text"), (2, "same text"), (1, "another text"), (3, "a@b.example writes"), (3, "write to c@d.example")]
+    docs = spark.createDataFrame([(n, text, "en", len(text)) for n, text in rows], DOCS)
+    kept = [(2, "same text"), (1, "another text"), *rows[4:]]
+    for stage in (drop_exact_duplicates, drop_near_duplicates):
+        found = [(row["doc_id"], row["text"]) for row in stage(spark, docs, "").collect()]
+        assert sorted(text for _, text in found) == sorted(text for _, text in kept)
+    masked = [(row["doc_id"], row["text"]) for row in mask_personal_data(spark, docs, "").collect()]
+    assert sorted(masked) == sorted([*rows[:4], (3, "[email] writes"), (3, "write to [email]")])
