@@ -30,6 +30,7 @@ CURVES = 4
 AXES = 10
 BITS = 6
 BLOCK_ROWS = 4096
+QUERY_ROWS = 4096
 QUERY_STEP = 20
 
 
@@ -142,14 +143,15 @@ def nearest_in_windows(queries: DataFrame, blocks: DataFrame, neighbours: int =
     return _ranked(found.distinct(), neighbours)
 
 
-def nearest_neighbours(vectors: DataFrame, queries: DataFrame, neighbours: int = NEIGHBOURS, curves: int = CURVES, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def nearest_neighbours(vectors: DataFrame, queries: DataFrame, neighbours: int = NEIGHBOURS, curves: int = CURVES, block_rows: int = BLOCK_ROWS, query_rows: int = QUERY_ROWS) -> DataFrame:
     """The ``neighbours`` vectors with the largest inner product for every query.
 
     ``vectors`` has ``vec_id`` and ``embedding``; ``queries`` are the rows of it to
     search for.  Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``; ties
     go to the smaller id and a query never finds itself.  NULL, zero and non-finite
     vectors take no part; vectors of another length than the query's are no
-    candidates; rows repeating an id count once.
+    candidates; rows repeating an id count once.  A block meets the queries in chunks
+    of about ``query_rows``, so no task holds more of them, however many there are.
     """
     usable = stored(usable_vectors(vectors).dropDuplicates(["vec_id"]), "vectors")
     asked = usable_vectors(queries).dropDuplicates(["vec_id"])
@@ -171,9 +173,12 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, neighbours: int =
     product = F.aggregate(F.zip_with("vector", "centre", lambda x, y: x * y), F.lit(0.0), lambda s, x: s + x)
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x))
     reachable = (product + length * F.col("radius")) * (1 + 1e-9) + 1e-9 >= F.col("least")
-    sent = asked.join(stored(extents, "extents"), F.size("vector") == F.col("size")).where(reachable).select("query_id", "vector", "least", "block")
+    chunk = F.pmod(F.xxhash64("query_id"), F.lit(-(-asked.count() // query_rows) or 1))
+    reached = stored(asked.join(stored(extents, "extents"), F.size("vector") == F.col("size")).where(reachable).select("query_id", "block", chunk.alias("chunk")), "reached")
+    sent = reached.join(asked, "query_id").select("query_id", "vector", "least", "block", "chunk")
     sent = sent.toDF(*sent.columns)
-    found = sent.groupBy("block").cogroup(first_curve.groupBy("block")).applyInPandas(_search(neighbours), "query_id long, vec_id long, score double")
+    searched = first_curve.join(reached.select("block", "chunk").distinct(), "block")
+    found = sent.groupBy("block", "chunk").cogroup(searched.groupBy("block", "chunk")).applyInPandas(_search(neighbours), "query_id long, vec_id long, score double")
     return _ranked(found, neighbours).select("query_id", "rank", "vec_id", "score")
 
 

@@ -4,6 +4,7 @@ import hashlib
 
 import numpy as np
 
+from factloom.llm import nearest
 from factloom.llm.nearest import hilbert_keys, nearest_neighbours
 from factloom.llm.pages import extract_main_text
 from factloom.llm.subwords import MODEL, best_path, decode_pieces, document_pieces, encode_texts, piece_table
@@ -33,6 +34,27 @@ def test_neighbours_equal_brute_force(spark):
     assert set(found["query_id"]) == set(range(0, 300, 20))
 
 
+def test_neighbours_are_searched_for_in_bounded_chunks(spark, monkeypatch):
+    search = nearest._search
+
+    def bounded(neighbours):
+        inner = search(neighbours)
+
+        def run(queries, block):
+            assert len(queries) < 100
+            return inner(queries, block)
+
+        return run
+
+    vectors = np.random.default_rng(5).normal(size=(300, 8))
+    table = spark.createDataFrame([(n, v.tolist()) for n, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    monkeypatch.setattr(nearest, "_search", bounded)
+    found = nearest_neighbours(table, table, neighbours=3, block_rows=16, query_rows=40).toPandas()
+    scores = vectors @ vectors.T
+    np.fill_diagonal(scores, -np.inf)
+    assert found.sort_values(["query_id", "rank"])["vec_id"].tolist() == np.argsort(-scores, axis=1)[:, :3].ravel().tolist()
+
+
 def test_main_text_leaves_out_templates(spark):
     shared = "<div><p>Welcome to our site</p></div>"
     plain = [(n, "http://a.example/x", f"<body>{shared}<div>Story {n} &amp; more<br>here</div></body>", "k", "h") for n in range(30)]
