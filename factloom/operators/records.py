@@ -42,10 +42,14 @@ def _hashable(dt: T.DataType) -> bool:
     return True
 
 
+def row_hash(df: DataFrame, alias: str | None = None) -> Column:
+    """Hash over all columns that Spark can hash (maps are left out)."""
+    return F.xxhash64(*[col(f.name, alias) for f in df.schema.fields if _hashable(f.dataType)])
+
+
 def null_key_salt(df: DataFrame, keys: Sequence[str], alias: str | None = None) -> Column:
     """Join salt: a row hash when some key part is NULL, else 0."""
-    hashable = [col(f.name, alias) for f in df.schema.fields if _hashable(f.dataType)]
-    return F.when(key_incomplete(keys, alias), F.xxhash64(*hashable)).otherwise(F.lit(0).cast("long"))
+    return F.when(key_incomplete(keys, alias), row_hash(df, alias)).otherwise(F.lit(0).cast("long"))
 
 
 def zero_salt(keys: Sequence[str]) -> Column:
