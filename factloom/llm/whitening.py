@@ -88,7 +88,7 @@ def eigenvalue_intervals(matrix: np.ndarray, wanted: int, most: int = INTERVAL_E
     diagonal, beside = tridiagonal(matrix)
     top = float(np.abs(matrix).sum(axis=1).max())
     resolution = top * len(matrix) * float(np.finfo(float).eps)
-    least, high = 8 * resolution, top * (1 + 1e-6)
+    least = 8 * resolution
     positive = eigenvalues_above(diagonal, beside, least) if top else 0
 
     def largest(k: int) -> float:
@@ -102,12 +102,14 @@ def eigenvalue_intervals(matrix: np.ndarray, wanted: int, most: int = INTERVAL_E
                 upper = middle
         return low
 
-    found, done = [], 0
+    found, done, high = [], 0, largest(1)
     while done < min(wanted, positive):
         end = min(done + most, wanted, positive)
         while end < positive and largest(end) - largest(end + 1) < NARROW_GAP * top:
             end += 1
         low = least if end == positive else (largest(end) + largest(end + 1)) / 2
+        if not done:
+            high += (high - low) / 16
         found.append((low, high, end - done))
         done, high = end, low
     return found

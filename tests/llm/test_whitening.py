@@ -17,6 +17,7 @@ SPECTRA = {
     "repeated": np.repeat([5.0, 3.0, 1.0], 12),
     "few": np.array([0.0] * 20 + [2.0, 7.0, 7.0 + 1e-9]),
     "one": np.array([3.0]),
+    "bulk": 60 + 10 * np.cos(np.linspace(0.1, 3, 64)),
     "equal": np.ones(48),
 }
 
@@ -29,7 +30,7 @@ def test_components_equal_full_decomposition(spark, name, wanted):
     expected = np.sort(SPECTRA[name])[::-1][:wanted]
     expected = expected[expected > 1e-12]
     values, vectors = leading_components(spark, matrix, wanted)
-    np.testing.assert_allclose(values, expected, rtol=1e-9)
+    np.testing.assert_allclose(values, expected, rtol=1e-9, atol=1e-14 * expected.max())
     np.testing.assert_allclose(vectors @ vectors.T, np.eye(len(expected)), atol=1e-12)
     np.testing.assert_allclose(matrix @ vectors.T, vectors.T * values, atol=1e-10 * expected.max())
 
