@@ -5,10 +5,11 @@ first, and a word's *prefix* is its three first bigrams in that order.  Two of t
 that do not overlap are its *pivots*, chosen by dynamic programming for the least
 total frequency.  One inserted, deleted or replaced letter can touch only one of two
 disjoint pivots, so the other is found, unharmed, in the prefix of the near word (or
-the other way round, whichever word's prefix ends first in the order).  The letter
-that changed lies on one side of it: everything on its other side is the same in both
-words.  Pivots and prefixes therefore meet on the whole text of an unchanged side,
-which also fixes the position, and every match is verified.
+the other way round, whichever word's prefix ends first in the order).  If the letter
+comes after the first pivot, both words agree from their start to that pivot's end;
+else they agree from the second pivot on.  Pivots and prefixes therefore meet on one of
+these whole texts, which also fixes the position.  A match is verified, after a look at
+the letters the two words don't share.
 """
 
 from __future__ import annotations
@@ -71,10 +72,20 @@ def chosen_grams(word: str, counts: np.ndarray) -> tuple[tuple[int, int], list[i
     return disjoint_pair([(i, rank[grams[i]][0]) for i in sorted(first[:PREFIX])]), rarer + repeats
 
 
-def unchanged_sides(word: str, position: int) -> list[int]:
-    """Hashes of the word up to the end of the bigram at ``position`` and from its start on."""
-    sides = ("<" + word[: position + GRAM], ">" + word[position:])
-    return [xxhash.xxh64_intdigest(side.encode()) - (1 << 63) for side in sides]
+def side_hash(word: str, position: int, start: bool) -> int:
+    """Hash of the word from its start to the end of the bigram at ``position``, or from that bigram's start to its end."""
+    side = "<" + word[: position + GRAM] if start else ">" + word[position:]
+    return xxhash.xxh64_intdigest(side.encode()) - (1 << 63)
+
+
+def letter_bits(word: str) -> int:
+    """A bit for each letter and each repeat of it; one edit changes at most two."""
+    seen: dict[str, int] = {}
+    bits = 0
+    for letter in word:
+        seen[letter] = seen.get(letter, 0) + 1
+        bits |= 1 << (ord(letter) * 5 + seen[letter] * 29) % 63
+    return bits
 
 
 def _gram_counts(words: DataFrame) -> np.ndarray:
@@ -95,22 +106,25 @@ def near_words(words: DataFrame) -> DataFrame:
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, sides, pivotal = [], [], []
+            rows, sides, pivotal, letters = [], [], [], []
             for row, word in enumerate(batch.column(0).to_pylist()):
-                pivots, prefix = chosen_grams(word, counts)
-                for is_pivot, positions in ((True, pivots), (False, prefix)):
-                    for position in positions:
-                        sides += unchanged_sides(word, position)
-                        rows += [row, row]
-                        pivotal += [is_pivot, is_pivot]
-            found = batch.take(pa.array(rows, pa.int32()))
-            yield pa.RecordBatch.from_arrays([*found.columns, pa.array(sides, pa.int64()), pa.array(pivotal)], ["word", "n", "side", "pivot"])
-
-    indexed = stored(words.select("word", "n").mapInArrow(index, "word string, n long, side long, pivot boolean"), "pivotal_grams")
-    pivots = indexed.where("pivot").select("side", "word", "n")
-    prefixes = indexed.where("NOT pivot").select("side", F.col("word").alias("near"), F.col("n").alias("near_n"))
-    pairs = pivots.join(prefixes, "side").where((F.col("word") != F.col("near")) & (F.levenshtein("word", "near", 1) == 1))
-    return pairs.select("word", "near", "near_n").union(pairs.select("near", "word", "n")).distinct()
+                (first, second), prefix = chosen_grams(word, counts)
+                found = [side_hash(word, first, True), side_hash(word, second, False)]
+                found += [side_hash(word, position, start) for position in prefix for start in (True, False)]
+                sides += found
+                pivotal += [True, True] + [False] * (len(found) - 2)
+                rows += [row] * len(found)
+                letters += [letter_bits(word)] * len(found)
+            words_again = batch.take(pa.array(rows, pa.int32())).columns
+            yield pa.RecordBatch.from_arrays([*words_again, pa.array(sides, pa.int64()), pa.array(letters, pa.int64()), pa.array(pivotal, pa.bool_())], ["word", "n", "side", "letters", "pivot"])
+
+    indexed = stored(words.select("word", "n").mapInArrow(index, "word string, n long, side long, letters long, pivot boolean"), "pivotal_grams")
+    pivots = indexed.where("pivot").select("side", "word", "n", "letters")
+    prefixes = indexed.where("NOT pivot").select("side", F.col("word").alias("near"), F.col("n").alias("near_n"), F.col("letters").alias("near_letters"))
+    alike = F.bit_count(F.col("letters").bitwiseXOR(F.col("near_letters"))) <= 2
+    pairs = pivots.join(prefixes, "side").where(alike & (F.levenshtein("word", "near", 1) == 1))
+    both = F.array(F.struct("word", "near", "near_n"), F.struct(F.col("near").alias("word"), F.col("word").alias("near"), F.col("n").alias("near_n")))
+    return pairs.select(F.inline(both)).distinct()
 
 
 def last_forms(forms: DataFrame) -> DataFrame:
