@@ -193,12 +193,35 @@ def merge_result(
     Call :func:`check_merge_cardinality` first: a matched key with several
     source rows would otherwise multiply target rows.
     """
+    return rows_after_update(target, source, keys, excluded, null_safe).unionByName(inserted_rows(target, source, keys))
+
+
+def rows_after_update(
+    target: DataFrame, source: DataFrame, keys: Sequence[str], excluded: Sequence[str] = (), null_safe: bool = False
+) -> DataFrame:
+    """All target rows, matched or not, as they stand after the conditional update."""
     source, keys, tracked = _prepare(target, source, keys, excluded)
     pairs = _matched_pairs(target, source, keys, "left")
     matched = col(keys[0], SOURCE).isNotNull()
-    kept = pairs.select(*_updated_projection(target, tracked, null_safe, matched))
-    inserted = _as_target_rows(merge_insert(target, source, keys), target)
-    return kept.unionByName(inserted)
+    return pairs.select(*_updated_projection(target, tracked, null_safe, matched))
+
+
+def inserted_rows(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows that the merge adds, in the target's schema."""
+    return _as_target_rows(merge_insert(target, align_source(source, target), keys), target)
+
+
+def update_moves(
+    target: DataFrame, source: DataFrame, keys: Sequence[str], columns: Sequence[str], excluded: Sequence[str] = (), null_safe: bool = False
+) -> DataFrame:
+    """Target rows that the merge updates: the keys, and ``columns`` before (``old_<c>``) and after (``new_<c>``)."""
+    source, keys, tracked = _prepare(target, source, keys, excluded)
+    pairs = _matched_pairs(target, source, keys, "inner").where(change_test(tracked, null_safe))
+    return pairs.select(
+        *[col(k, TARGET).alias(k) for k in keys],
+        *[col(c, TARGET).alias(f"old_{c}") for c in columns],
+        *[col(c, SOURCE if c.lower() in _lower(tracked) else TARGET).alias(f"new_{c}") for c in columns],
+    )
 
 
 def cardinality_violations(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:

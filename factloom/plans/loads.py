@@ -10,17 +10,30 @@ its old contents until the new table is complete.
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from factloom.functions.keys import DEFAULT_KEY_LENGTH, with_surrogate_key
-from factloom.operators.merge import align_source, check_merge_cardinality, merge_result
-from factloom.operators.records import SALT, key_complete, key_incomplete, null_key_salt, target_keys
+from factloom.operators.merge import align_source, check_merge_cardinality, inserted_rows, keys_in_batch, merge_result, rows_after_update, update_moves
+from factloom.operators.records import key_complete, key_incomplete, new_records
 from factloom.identifiers import col
-from factloom.sources.tables import align_to_table, overwrite_table, qualified, read_table, staging
+from factloom.sources.tables import (
+    Staging,
+    align_to_table,
+    check_known_columns,
+    finish_rewrite,
+    in_partitions,
+    overwrite_table,
+    partition_columns,
+    qualified,
+    read_table,
+    replace_rows,
+    rewrite_partitions,
+    staging,
+)
 
 log = logging.getLogger("factloom.loads")
 
@@ -42,6 +55,8 @@ class LoadSpec:
     excluded: tuple[str, ...] = AUDIT_COLUMNS
     table_format: str | None = None
     surrogate_columns: tuple[str, ...] = ()
+    partitioned_by: tuple[str, ...] = ()
+    comment: str | None = None
 
     def __post_init__(self):
         if not self.natural_key:
@@ -79,7 +94,7 @@ def full_load(spark: SparkSession, batch: DataFrame, spec: LoadSpec) -> LoadResu
     """
     keyed = with_surrogate_key(batch, spec.surrogate_columns, spec.surrogate_key, spec.surrogate_length)
     keyed, obs = _observed(keyed, "full_load")
-    overwrite_table(keyed, spec.target, spec.table_format)
+    overwrite_table(keyed, spec.target, spec.table_format, spec.partitioned_by, spec.comment)
     n = _count(obs)
     log.info("full load of %s wrote %d rows", spec.target, n)
     return LoadResult(spec.target, "full", n, n)
@@ -88,13 +103,12 @@ def full_load(spark: SparkSession, batch: DataFrame, spec: LoadSpec) -> LoadResu
 def incremental_rows(batch: DataFrame, target: DataFrame, spec: LoadSpec) -> tuple[DataFrame, Observation]:
     """The batch rows whose natural key the target lacks, keyed and shaped like the target.
 
-    The anti join runs before the surrogate key, so only new rows are hashed.
-    Returns the rows and an observation counting the extracted rows.
+    The anti join runs before the surrogate key, so only new rows are hashed, and meets
+    only those target keys that the batch has too: with a small batch the target is read
+    but not shuffled.  Returns the rows and an observation counting the extracted rows.
     """
-    batch, extracted = _observed(batch, "extracted")
-    salted = batch.withColumn(SALT, null_key_salt(batch, spec.natural_key))
-    fresh = salted.join(target_keys(target, spec.natural_key), on=[*spec.natural_key, SALT], how="left_anti")
-    fresh = fresh.select(*[col(c) for c in batch.columns])
+    observed, extracted = _observed(batch, "extracted")
+    fresh = new_records(observed, keys_in_batch(target, batch, spec.natural_key), spec.natural_key)
     keyed = with_surrogate_key(fresh, spec.surrogate_columns, spec.surrogate_key, spec.surrogate_length)
     return align_to_table(keyed, target), extracted
 
@@ -108,13 +122,15 @@ def incremental_load(spark: SparkSession, batch: DataFrame, spec: LoadSpec) -> L
     otherwise nothing is written.  When no row is new the target is not
     written at all.
     """
-    target = read_table(spark, spec.target)
-    rows, extracted = incremental_rows(batch, target, spec)
+    target = _open_target(spark, spec.target)
+    check_known_columns(batch, target)
     with staging(spark) as area:
-        rows, appended = _observed(rows, "appended")
+        batch, extracted = _observed(batch, "batch")
+        # Read from storage, the batch is the same in both joins, and Spark knows its size.
+        source = area.read(area.write(batch, "batch"))
+        rows, appended = _observed(incremental_rows(source, target, spec)[0], "appended")
         staged = area.write(rows, "increment")
-        n_new = _count(appended)
-        n_extracted = _count(extracted)
+        n_extracted, n_new = _count(extracted), _count(appended)
         if n_new == 0:
             log.info("incremental load of %s: %d rows extracted, nothing new", spec.target, n_extracted)
             return LoadResult(spec.target, "incremental", n_extracted, 0, skipped=True)
@@ -123,6 +139,11 @@ def incremental_load(spark: SparkSession, batch: DataFrame, spec: LoadSpec) -> L
     return LoadResult(spec.target, "incremental", n_extracted, n_new)
 
 
+def _open_target(spark: SparkSession, name: str) -> DataFrame:
+    finish_rewrite(spark, name)
+    return read_table(spark, name)
+
+
 def merge_table(
     spark: SparkSession,
     batch: DataFrame,
@@ -130,26 +151,71 @@ def merge_table(
     keys: Sequence[str],
     excluded: Sequence[str] = AUDIT_COLUMNS,
     null_safe: bool = False,
+    before_swap: Callable[[int], None] | None = None,
 ) -> LoadResult:
     """Upsert a batch into an existing table (type-1 slowly changing dimension).
 
     See :mod:`factloom.operators.merge` for the rules.  The batch is staged
     first; a batch column missing from the target, or a target key matched by
-    several batch rows, fails the merge before the target is touched.  The
-    merged table is written beside the target and then takes its name, so a
-    failure leaves the target as it was.
+    several batch rows, fails the merge before the target is touched.  The target
+    keeps its format, partitioning, comment and properties.  Of a partitioned table
+    only the partitions that hold changed rows are written, and none if nothing
+    changes; any other table is written beside the target and then takes its name.
+    Either way a failure leaves the target as it was, or is completed by the next
+    load.  ``before_swap`` gets the target's future row count just before the change
+    is put in place.
     """
-    target = read_table(spark, target_name)
+    target = _open_target(spark, target_name)
     aligned = align_source(batch, target)
     with staging(spark) as area:
         aligned, extracted = _observed(aligned, "merge_source")
         source = area.read(area.write(aligned, "merge_source"))
         check_merge_cardinality(target, source, keys)
-        result, after = _observed(merge_result(target, source, keys, excluded, null_safe), "merge_result")
-        overwrite_table(result, target_name)
-    n_after = _count(after)
-    log.info("merge into %s: %d source rows, %d rows after", target_name, _count(extracted), n_after)
-    return LoadResult(target_name, "merge", _count(extracted), n_after)
+        if partition_columns(spark, target_name):
+            result = _merge_partitions(spark, area, target, source, target_name, keys, excluded, null_safe, before_swap)
+        else:
+            merged, after = _observed(merge_result(target, source, keys, excluded, null_safe), "merge_result")
+            replace_rows(merged, target_name, lambda: before_swap(_count(after)) if before_swap else None)
+            result = LoadResult(target_name, "merge", 0, _count(after))
+    result.extracted_rows = _count(extracted)
+    log.info("merge into %s: %d source rows, %d rows after", target_name, result.extracted_rows, result.written_rows)
+    return result
+
+
+def _merge_partitions(
+    spark: SparkSession,
+    area: Staging,
+    target: DataFrame,
+    source: DataFrame,
+    target_name: str,
+    keys: Sequence[str],
+    excluded: Sequence[str],
+    null_safe: bool,
+    before_swap: Callable[[int], None] | None,
+) -> LoadResult:
+    """Merge into a partitioned table by rewriting the partitions that gain, change or lose a row.
+
+    ``details["partitions"]`` lists them with the rows inserted and updated in each;
+    like the catalog's own list of partitions, it is held on the driver.
+    """
+    parts = partition_columns(spark, target_name)
+    moves = area.read(area.write(update_moves(target, source, keys, parts, excluded, null_safe), "moves"))
+    inserted = area.read(area.write(inserted_rows(target, source, keys), "inserted"))
+
+    def counted(rows: DataFrame, prefix: str, inserts: int, updates: int) -> DataFrame:
+        places = [col(f"{prefix}{c}").cast("string").alias(c) for c in parts]
+        return rows.groupBy(*places).agg((F.count("*") * inserts).alias("inserted"), (F.count("*") * updates).alias("updated"))
+
+    changes = counted(moves, "new_", 0, 1).union(counted(moves, "old_", 0, 0)).union(counted(inserted, "", 1, 0))
+    touched = [r.asDict() for r in changes.groupBy(*[col(c) for c in parts]).agg(F.sum("inserted").alias("__inserted"), F.sum("updated").alias("__updated")).collect()]
+    places = [{c: t[c] for c in parts} for t in touched]
+    details = {"partitions": [(place, t["__inserted"], t["__updated"]) for place, t in zip(places, touched, strict=True)]}
+    n_after = target.count() + sum(t["__inserted"] for t in touched)
+    if touched:
+        changed = source.join(moves.select(*[col(k) for k in keys]), on=list(keys), how="left_semi").select(source.columns)
+        rows = rows_after_update(target.where(in_partitions(places)), changed, keys, excluded, null_safe).unionByName(inserted)
+        rewrite_partitions(rows, target_name, places, lambda: before_swap(n_after) if before_swap else None)
+    return LoadResult(target_name, "merge", 0, n_after, skipped=not touched, details=details)
 
 
 def merge_load(spark: SparkSession, batch: DataFrame, spec: LoadSpec, null_safe: bool = False) -> LoadResult:

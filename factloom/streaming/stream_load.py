@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from factloom.functions.keys import with_surrogate_key
 from factloom.operators.records import first_per_key, key_complete, key_incomplete, latest_per_key, new_records, target_keys
 from factloom.plans.loads import LoadSpec, merge_table
-from factloom.sources.tables import align_to_table, overwrite_table, qualified, read_table, staging
+from factloom.sources.tables import align_to_table, qualified, read_table, replace_rows, staging
 from factloom.streaming.ledger import BatchLedger
 
 log = logging.getLogger("factloom.streaming")
@@ -91,7 +91,7 @@ class FirstRowPerKey:
             n_added, n_replaced = added.count(), replaced.count()
             ledger.record(batch_id, before, before + n_added - n_replaced)
             if n_replaced:
-                overwrite_table(target.join(replaced, on=keys, how="left_anti").select(*target.columns).unionByName(added), spec.target)
+                replace_rows(target.join(replaced, on=keys, how="left_anti").select(*target.columns).unionByName(added), spec.target)
             elif n_added:
                 added.write.insertInto(qualified(spec.target))
         log.info("micro-batch %d of %s: %d rows added, %d replaced", batch_id, spec.target, n_added - n_replaced, n_replaced)
@@ -115,8 +115,9 @@ class MergeLatest:
             return
         rows = latest_per_key(self.prepare(batch), self.spec.natural_key, self.order_column)
         rows = with_surrogate_key(rows, self.spec.surrogate_columns, self.spec.surrogate_key, self.spec.surrogate_length)
-        result = merge_table(spark, rows, self.spec.target, self.spec.natural_key, self.spec.excluded, self.null_safe)
-        ledger.record(batch_id, before, result.written_rows)
+        # Noted before the merged rows are put in place, so that a replay after them is recognised.
+        noted = lambda after: ledger.record(batch_id, before, after)
+        merge_table(spark, rows, self.spec.target, self.spec.natural_key, self.spec.excluded, self.null_safe, noted)
 
 
 def _start(stream: DataFrame, fn, checkpoint_location: str, trigger: dict | None, name: str | None) -> StreamingQuery:
