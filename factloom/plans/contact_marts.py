@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factloom.functions.keys import surrogate_key
+from factloom.operators.lookup import common_ids, spread_join
 from factloom.plans.common import new_workspace, run_in
 from factloom.plans.contact_fact import CONTACT_KEY, CONTACT_SK, contact_fact_spec, contact_rows
 from factloom.plans.dimensions import AGENT_SK, CUSTOMER_SK
@@ -42,26 +43,36 @@ GROUP BY c.queue_id, CAST(c.opened_at AS DATE)
 """
 
 
-def current_contacts(contacts: DataFrame) -> DataFrame:
-    """The latest copy of each contact under its cleaned key; rows without a protocol number are left out.
+def _clean_copies(contacts: DataFrame, *keys: str) -> DataFrame:
+    """Per contact, under its cleaned key, and the further ``keys``, the copy with the latest and then the greatest values.
 
-    Of copies extracted at the same time the one with the greatest values stays.
-    The choice is an aggregate that combines before the shuffle.
+    Rows without a protocol number are left out.  The choice is an aggregate that combines before the shuffle.
     """
     clean = [F.trim("protocol_no").alias("protocol_no"), F.upper(F.trim("channel_code")).alias("channel_code")]
-    copies = contacts.where("protocol_no IS NOT NULL").select(*clean, F.struct("extracted_at", *STATE_COLUMNS).alias("copy"))
-    latest = copies.groupBy(*CONTACT_KEY).agg(F.max("copy").alias("copy"))
-    return latest.select(*CONTACT_KEY, "copy.*")
+    copies = contacts.where("protocol_no IS NOT NULL").select(*clean, *[F.col(k).alias(f"by_{k}") for k in keys], F.struct("extracted_at", *STATE_COLUMNS).alias("copy"))
+    chosen = copies.groupBy(*CONTACT_KEY, *[f"by_{k}" for k in keys]).agg(F.max("copy").alias("copy"))
+    return chosen.select(*CONTACT_KEY, "copy.*")
+
+
+def current_contacts(contacts: DataFrame) -> DataFrame:
+    """The latest copy of each contact; of copies extracted at the same time the one with the greatest values stays."""
+    return _clean_copies(contacts)
+
+
+def timed_copies(contacts: DataFrame) -> DataFrame:
+    """One copy of each contact for every time it was extracted, chosen as for :func:`current_contacts`."""
+    return _clean_copies(contacts, "extracted_at")
 
 
 def linked_contacts(contacts: DataFrame, customers: DataFrame, agents: DataFrame) -> DataFrame:
     """Every contact row with ``customer_sk`` and ``agent_sk`` instead of the ids, NULL where a dimension lacks the id.
 
-    Each lookup has one row per id, so none adds rows.
+    Each lookup has one row per id, so none adds rows.  Many contacts name the catch-all
+    customer, whose rows are spread over the tasks.
     """
     customer_keys = customers.dropDuplicates(["customer_id"]).select("customer_id", surrogate_key("customer_doc").alias(CUSTOMER_SK))
     agent_keys = agents.select("agent_id").distinct().select("agent_id", surrogate_key("agent_id").alias(AGENT_SK))
-    linked = contacts.join(customer_keys, "customer_id", "left").join(agent_keys, "agent_id", "left")
+    linked = spread_join(spread_join(contacts, customer_keys, "customer_id"), agent_keys, "agent_id", common=common_ids(contacts, "agent_id"))
     audit = [F.col("extracted_at").alias(name) for name in ("tbl_crt_dttm", "tbl_updt_dttm")]
     return linked.select(*CONTACT_KEY, CUSTOMER_SK, AGENT_SK, *STATE_COLUMNS[2:], *audit)
 

@@ -28,8 +28,6 @@ log = logging.getLogger("factloom.jobs")
 
 
 class JobStatus(str, Enum):
-    NOT_STARTED = "NOT_STARTED"
-    IN_PROGRESS = "IN_PROGRESS"
     SUCCESS = "SUCCESS"
     FATAL_ERROR = "FATAL_ERROR"
 
@@ -38,7 +36,8 @@ class JobStatus(str, Enum):
 class JobRun:
     name: str
     params: dict
-    status: JobStatus = JobStatus.NOT_STARTED
+    # A run that is broken off has failed.
+    status: JobStatus = JobStatus.FATAL_ERROR
     start_time: dt.datetime | None = None
     end_time: dt.datetime | None = None
     message: str = ""
@@ -75,7 +74,7 @@ def job_names() -> list[str]:
     return sorted(_JOBS)
 
 
-_PLAN_MODULES = ("contact_fact", "contact_marts", "dimensions", "order_fact", "step_fact", "survey_fact")
+_PLAN_MODULES = ("contact_courses", "contact_fact", "contact_marts", "contact_months", "customer_master", "dimensions", "order_fact", "step_fact", "survey_fact")
 
 
 def _load_catalog() -> None:
@@ -101,7 +100,7 @@ def run_job(spark: SparkSession, name: str, params_json: str = "{}", status_tabl
     if not isinstance(params, dict):
         raise ValueError("job parameters must be a JSON object")
     _load_catalog()
-    run = JobRun(name=name, params=params, status=JobStatus.IN_PROGRESS, start_time=dt.datetime.now())
+    run = JobRun(name=name, params=params, start_time=dt.datetime.now())
     log.info("starting job %s", name)
     try:
         if name not in _JOBS:

@@ -78,11 +78,13 @@ class LoadResult:
     details: dict = field(default_factory=dict)
 
 
-def _count(obs: Observation) -> int:
+def observed_rows(obs: Observation) -> int:
+    """The rows that :func:`observed` counted; call it after the action."""
     return int(obs.get.get("rows", 0) or 0)
 
 
-def _observed(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
+def observed(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
+    """``df``, and an observation that counts its rows during the next action on it."""
     obs = Observation(name)
     return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
 
@@ -93,9 +95,9 @@ def full_load(spark: SparkSession, batch: DataFrame, spec: LoadSpec) -> LoadResu
     Creates the target when it is missing; an empty batch leaves an empty table.
     """
     keyed = with_surrogate_key(batch, spec.surrogate_columns, spec.surrogate_key, spec.surrogate_length)
-    keyed, obs = _observed(keyed, "full_load")
+    keyed, obs = observed(keyed, "full_load")
     overwrite_table(keyed, spec.target, spec.table_format, spec.partitioned_by, spec.comment)
-    n = _count(obs)
+    n = observed_rows(obs)
     log.info("full load of %s wrote %d rows", spec.target, n)
     return LoadResult(spec.target, "full", n, n)
 
@@ -107,8 +109,8 @@ def incremental_rows(batch: DataFrame, target: DataFrame, spec: LoadSpec) -> tup
     only those target keys that the batch has too: with a small batch the target is read
     but not shuffled.  Returns the rows and an observation counting the extracted rows.
     """
-    observed, extracted = _observed(batch, "extracted")
-    fresh = new_records(observed, keys_in_batch(target, batch, spec.natural_key), spec.natural_key)
+    counted, extracted = observed(batch, "extracted")
+    fresh = new_records(counted, keys_in_batch(target, batch, spec.natural_key), spec.natural_key)
     keyed = with_surrogate_key(fresh, spec.surrogate_columns, spec.surrogate_key, spec.surrogate_length)
     return align_to_table(keyed, target), extracted
 
@@ -125,12 +127,12 @@ def incremental_load(spark: SparkSession, batch: DataFrame, spec: LoadSpec) -> L
     target = _open_target(spark, spec.target)
     check_known_columns(batch, target)
     with staging(spark) as area:
-        batch, extracted = _observed(batch, "batch")
+        batch, extracted = observed(batch, "batch")
         # Read from storage, the batch is the same in both joins, and Spark knows its size.
         source = area.read(area.write(batch, "batch"))
-        rows, appended = _observed(incremental_rows(source, target, spec)[0], "appended")
+        rows, appended = observed(incremental_rows(source, target, spec)[0], "appended")
         staged = area.write(rows, "increment")
-        n_extracted, n_new = _count(extracted), _count(appended)
+        n_extracted, n_new = observed_rows(extracted), observed_rows(appended)
         if n_new == 0:
             log.info("incremental load of %s: %d rows extracted, nothing new", spec.target, n_extracted)
             return LoadResult(spec.target, "incremental", n_extracted, 0, skipped=True)
@@ -168,16 +170,16 @@ def merge_table(
     target = _open_target(spark, target_name)
     aligned = align_source(batch, target)
     with staging(spark) as area:
-        aligned, extracted = _observed(aligned, "merge_source")
+        aligned, extracted = observed(aligned, "merge_source")
         source = area.read(area.write(aligned, "merge_source"))
         check_merge_cardinality(target, source, keys)
         if partition_columns(spark, target_name):
             result = _merge_partitions(spark, area, target, source, target_name, keys, excluded, null_safe, before_swap)
         else:
-            merged, after = _observed(merge_result(target, source, keys, excluded, null_safe), "merge_result")
-            replace_rows(merged, target_name, lambda: before_swap(_count(after)) if before_swap else None)
-            result = LoadResult(target_name, "merge", 0, _count(after))
-    result.extracted_rows = _count(extracted)
+            merged, after = observed(merge_result(target, source, keys, excluded, null_safe), "merge_result")
+            replace_rows(merged, target_name, lambda: before_swap(observed_rows(after)) if before_swap else None)
+            result = LoadResult(target_name, "merge", 0, observed_rows(after))
+    result.extracted_rows = observed_rows(extracted)
     log.info("merge into %s: %d source rows, %d rows after", target_name, result.extracted_rows, result.written_rows)
     return result
 

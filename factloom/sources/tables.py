@@ -206,6 +206,17 @@ def rewrite_partitions(df: DataFrame, name: str, partitions: Sequence[Partition]
     finish_rewrite(spark, name)
 
 
+def overwrite_partitions(df: DataFrame, name: str) -> None:
+    """Write ``df``, whose columns are in the table's order, in place of the partitions that it has rows for."""
+    spark, setting = df.sparkSession, "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "dynamic")
+    try:
+        df.write.insertInto(qualified(name), overwrite=True)
+    finally:
+        spark.conf.set(setting, before)
+
+
 def finish_rewrite(spark: SparkSession, name: str) -> None:
     """Carry out a partition rewrite that was written but not, or only partly, put in place.
 
@@ -217,13 +228,7 @@ def finish_rewrite(spark: SparkSession, name: str) -> None:
     touched = json.loads(spark.sql(f"SHOW TBLPROPERTIES {qualified(pending)} ({_literal(TOUCHED)})").first()["value"])
     rows, parts = spark.table(qualified(pending)), partition_columns(spark, name)
     filled = {tuple(r) for r in rows.select(*[col(c).cast("string") for c in parts]).distinct().collect()}
-    setting = "spark.sql.sources.partitionOverwriteMode"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, "dynamic")
-    try:
-        rows.write.insertInto(qualified(name), overwrite=True)
-    finally:
-        spark.conf.set(setting, before)
+    overwrite_partitions(rows, name)
     for partition in touched:
         if tuple(partition[c] for c in parts) not in filled:
             values = ", ".join(f"{quote(c)} = {'NULL' if v is None else _literal(v)}" for c, v in partition.items())

@@ -11,11 +11,11 @@ import os
 import duckdb
 import pytest
 
-from factloom.plans import contact_fact, contact_marts, dimensions, order_fact, step_fact, survey_fact
+from factloom.plans import contact_courses, contact_fact, contact_marts, contact_months, customer_master, dimensions, order_fact, step_fact, survey_fact
 from factloom.streaming import contact_stream, survey_stream
 
 TABLES = ("service_contacts", "service_queues", "contact_steps", "contact_step_updates", "survey_answers", "service_customers", "agents", "orders", "customer", "lineitem")
-MODULES = (contact_fact, contact_marts, dimensions, order_fact, step_fact, survey_fact, contact_stream, survey_stream)
+MODULES = (contact_courses, contact_fact, contact_marts, contact_months, customer_master, dimensions, order_fact, step_fact, survey_fact, contact_stream, survey_stream)
 CASES = sorted(
     (
         (m, name[: -len("_REFERENCE_SQL")].lower())
