@@ -37,6 +37,7 @@ from factloom.plans.jobs import register_job, run_job
 from factloom.plans.loads import AUDIT_COLUMNS, LoadSpec, full_load, incremental_load, merge_table
 from factloom.plans.reference_sql import key_text_sql, with_surrogate_key_sql
 from factloom.plans.workspace import new_workspace
+from factloom.sources.releases import publish, roll_back
 from factloom.sources.tables import extract, overwrite_table, read_source_tables, read_table, staging
 
 CONTACT_KEY = ("protocol_no", "channel_code")
@@ -248,6 +249,28 @@ def contact_fact_monthly_incremental(spark: SparkSession, source_dir: str) -> Da
     return spark.table(target)
 
 
+@register_job("contact_fact_release")
+def run_contact_release(spark: SparkSession, params: dict) -> int:
+    """Publish the contact fact as a new release of ``target``, which readers see once it is complete."""
+    return publish(with_surrogate_key(_extract_window(spark, params), CONTACT_KEY, CONTACT_SK), params["target"])
+
+
+@register_job("contact_fact_roll_back")
+def run_contact_roll_back(spark: SparkSession, params: dict) -> int:
+    """Show the release of ``target`` before the current one again, or the one given as ``release``."""
+    return roll_back(spark, params["target"], params.get("release"))
+
+
+def contact_fact_release_roll_back(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the 2025 contact fact, then the whole one, and go back to the first; returns what readers see."""
+    workspace = new_workspace(spark, "contact_releases")
+    target = f"{workspace}.contact_fact"
+    _run(spark, workspace, "contact_fact_release", source_dir=source_dir, target=target, until=FIRST_LOAD_CUTOFF)
+    _run(spark, workspace, "contact_fact_release", source_dir=source_dir, target=target)
+    _run(spark, workspace, "contact_fact_roll_back", target=target)
+    return spark.table(target)
+
+
 def contact_drop_columns(spark: SparkSession, source_dir: str) -> DataFrame:
     """Drop notes and origin by name (any case); a nested path or unknown name is ignored."""
     return drop_columns(_contacts(spark, source_dir), ["notes", "ORIGIN", "origin.geo_state", "no_such_column"])
@@ -381,6 +404,7 @@ SELECT c.protocol_no, c.channel_code, c.customer_id, c.agent_id, c.queue_id, c.s
 FROM service_contacts AS c LEFT JOIN service_queues AS q ON c.queue_id = q.queue_id
 """
 _FACT_REFERENCE = with_surrogate_key_sql(_EXTRACT_REFERENCE, CONTACT_KEY, CONTACT_SK)
+CONTACT_FACT_RELEASE_ROLL_BACK_REFERENCE_SQL = f"SELECT * FROM ({_FACT_REFERENCE}) WHERE tbl_crt_dttm < TIMESTAMP '{FIRST_LOAD_CUTOFF}'"
 _KEY_MATCH = "t.protocol_no = e.protocol_no AND t.channel_code = e.channel_code"
 _COMMON = f"""
 e AS ({_FACT_REFERENCE}),

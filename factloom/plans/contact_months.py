@@ -2,7 +2,7 @@
 
 * The monthly contact fact holds current contacts under their cleaned key, partitioned
   by the month they were opened in.  A merge rewrites only the months that change and
-  reports what it did to each.
+  reports what it did to each; a reconciliation lists what still differs from the source.
 * The backfill rebuilds the contact fact in slices by extraction month and, after a
   stop, carries on with the months that are not finished.
 """
@@ -14,12 +14,14 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from factloom.functions.keys import with_surrogate_key
+from factloom.operators.reconcile import reconcile
 from factloom.plans.backfill import backfill
 from factloom.plans.common import new_workspace, run_in, window
 from factloom.plans.contact_fact import CONTACT_KEY, CONTACT_SK, FIRST_LOAD_CUTOFF, contact_rows
 from factloom.plans.contact_marts import STATE_COLUMNS, current_contacts
 from factloom.plans.jobs import register_job
-from factloom.plans.loads import LoadResult, LoadSpec, full_load, merge_load
+from factloom.plans.loads import AUDIT_COLUMNS, LoadResult, LoadSpec, full_load, merge_load
 from factloom.plans.reference_sql import with_surrogate_key_sql
 from factloom.sources.tables import overwrite_table, qualified, read_source_tables, staging
 
@@ -91,19 +93,38 @@ def run_month_fact_merge(spark: SparkSession, params: dict) -> LoadResult:
     return result
 
 
+@register_job("contact_month_fact_reconciliation")
+def run_month_fact_reconciliation(spark: SparkSession, params: dict) -> None:
+    """Write to ``report_table`` the contacts that the monthly fact holds in another state than the source."""
+    target = spark.table(qualified(params["target"]))
+    source = with_surrogate_key(_month_rows(spark, params), CONTACT_KEY, CONTACT_SK)
+    overwrite_table(reconcile(source, target, CONTACT_KEY, OPENED_MONTH, AUDIT_COLUMNS), params["report_table"])
+
+
 @register_job("contact_fact_backfill")
 def run_contact_backfill(spark: SparkSession, params: dict) -> LoadResult:
     """Load the months of the contact fact that ``progress_table`` doesn't list as finished."""
     return backfill(spark, monthly_extracts(spark, params), backfill_spec(params["target"]), params["progress_table"])
 
 
-def contact_fact_partition_merge(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Load the contacts extracted before 2026 by month, merge the later ones; returns the merge's report."""
+def _merged_months(spark: SparkSession, source_dir: str) -> tuple[str, str, str]:
     workspace = new_workspace(spark, "contact_months")
     target, report = f"{workspace}.contact_months", f"{workspace}.merge_report"
     run_in(spark, workspace, "contact_month_fact_full_load", source_dir=source_dir, target=target, until=FIRST_LOAD_CUTOFF)
     run_in(spark, workspace, "contact_month_fact_merge", source_dir=source_dir, target=target, since=FIRST_LOAD_CUTOFF, report_table=report)
-    return spark.table(report)
+    return workspace, target, report
+
+
+def contact_fact_partition_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the contacts extracted before 2026 by month, merge the later ones; returns the merge's report."""
+    return spark.table(_merged_months(spark, source_dir)[2])
+
+
+def contact_fact_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Contacts whose merged fact row still differs from the source: those where a value only came or went."""
+    workspace, target, _ = _merged_months(spark, source_dir)
+    run_in(spark, workspace, "contact_month_fact_reconciliation", source_dir=source_dir, target=target, report_table=f"{workspace}.differences")
+    return spark.table(f"{workspace}.differences")
 
 
 # DuckDB reference query over the tables registered under their own names ----------------
@@ -135,6 +156,15 @@ SELECT months.month AS opened_month, count(*) FILTER (a.month = months.month) AS
   coalesce(bool_or(a.inserted OR a.updated), false) AS rewritten
 FROM months JOIN after AS a ON a.month = months.month OR a.old_month = months.month GROUP BY 1
 """
+_UNMERGED = ", ".join(f"CASE WHEN t.{name} IS DISTINCT FROM s.{name} THEN '{name}' END" for name in _TRACKED)
+CONTACT_FACT_RECONCILIATION_REFERENCE_SQL = f"""
+WITH t AS ({_current_reference(f"extracted_at < TIMESTAMP '{FIRST_LOAD_CUTOFF}'")}),
+s AS ({_current_reference(f"extracted_at >= TIMESTAMP '{FIRST_LOAD_CUTOFF}'")}),
+d AS (SELECT t.protocol_no, t.channel_code, list_filter([{_UNMERGED}], lambda name: name IS NOT NULL) AS changed_columns
+  FROM t JOIN s ON t.protocol_no = s.protocol_no AND t.channel_code = s.channel_code
+  WHERE NOT ({" OR ".join(f"coalesce(t.{name} <> s.{name}, false)" for name in _TRACKED)}))
+SELECT protocol_no, channel_code, 'changed' AS difference, changed_columns FROM d WHERE len(changed_columns) > 0
+"""
 CONTACT_FACT_BACKFILL_REFERENCE_SQL = f"""
 SELECT date_trunc('month', extracted_at)::DATE AS load_month, count(*) AS fact_rows,
   CASE WHEN date_trunc('month', extracted_at) < TIMESTAMP '{FIRST_LOAD_CUTOFF}' THEN 1 ELSE 2 END::INTEGER AS run_no

@@ -10,8 +10,8 @@
 * :func:`start_stream_merge` reduces each micro-batch to the latest copy per key
   and merges it into the target.
 
-The common micro-batch is a plain append; the target is rewritten only when a late
-row supersedes a loaded one.
+The common micro-batch is a plain append; only when a late row supersedes a loaded one
+are rows rewritten: the partitions concerned, or all of an unpartitioned target.
 """
 
 from __future__ import annotations
@@ -27,7 +27,17 @@ from pyspark.sql.streaming import StreamingQuery
 from factloom.functions.keys import with_surrogate_key
 from factloom.operators.records import first_per_key, key_complete, key_incomplete, latest_per_key, new_records, target_keys
 from factloom.plans.loads import LoadSpec, merge_table
-from factloom.sources.tables import align_to_table, qualified, read_table, replace_rows, staging
+from factloom.sources.tables import (
+    align_to_table,
+    finish_rewrite,
+    in_partitions,
+    partition_columns,
+    qualified,
+    read_table,
+    replace_rows,
+    rewrite_partitions,
+    staging,
+)
 from factloom.streaming.ledger import BatchLedger
 
 log = logging.getLogger("factloom.streaming")
@@ -69,6 +79,7 @@ class FirstRowPerKey:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark, spec, keys = batch.sparkSession, self.spec, list(self.spec.natural_key)
+        finish_rewrite(spark, spec.target)
         spark.catalog.refreshTable(spec.target)
         target = read_table(spark, spec.target)
         before = target.count()
@@ -90,7 +101,13 @@ class FirstRowPerKey:
             replaced = area.read(area.write(earlier.select(*keys), "replaced"))
             n_added, n_replaced = added.count(), replaced.count()
             ledger.record(batch_id, before, before + n_added - n_replaced)
-            if n_replaced:
+            parts = partition_columns(spark, spec.target)
+            if n_replaced and parts:
+                places = target.join(replaced, on=keys, how="left_semi").select(*parts).union(added.select(*parts))
+                places = [r.asDict() for r in places.select(*[F.col(c).cast("string") for c in parts]).distinct().collect()]
+                kept = target.where(in_partitions(places)).join(replaced, on=keys, how="left_anti")
+                rewrite_partitions(kept.select(*target.columns).unionByName(added), spec.target, places)
+            elif n_replaced:
                 replace_rows(target.join(replaced, on=keys, how="left_anti").select(*target.columns).unionByName(added), spec.target)
             elif n_added:
                 added.write.insertInto(qualified(spec.target))

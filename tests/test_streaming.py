@@ -1,6 +1,7 @@
 import collections
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -82,7 +83,8 @@ def test_replayed_micro_batch_is_skipped(spark, workspace, data_dir):
     assert spark.table(target).count() == after_first
 
 
-def test_late_survey_answer_replaces_later_one(spark, workspace):
+@pytest.mark.parametrize("partitioned_by", [(), ("answer_channel",)])
+def test_late_survey_answer_replaces_later_one(spark, workspace, partitioned_by):
     schema = "answer_id bigint, protocol_no string, channel_code string, answered_at timestamp_ntz, nps_score int, csat_score int, comment string, answer_channel string"
     ts = lambda s: F.lit(s).cast("timestamp_ntz")
     # Made-up answers: contact P1 is answered late on 5 March, the answer of 1 March arrives in the next file.
@@ -93,7 +95,7 @@ def test_late_survey_answer_replaces_later_one(spark, workspace):
     target = f"{workspace}.survey"
     fact_cols = ["answer_id", "protocol_no", "channel_code", "answered_at", "nps_score", "csat_score", "comment", "answer_channel"]
     seed = first.limit(0).select(*fact_cols).withColumn("tbl_crt_dttm", F.col("answered_at")).withColumn("tbl_updt_dttm", F.col("answered_at")).withColumn("survey_sk", F.lit("x"))
-    overwrite_table(seed, target)
+    overwrite_table(seed, target, partitioned_by=partitioned_by)
     folder = f"{checkpoint_root(spark)}/test-answers-{uuid.uuid4().hex}"
     first.select(*fact_cols).coalesce(1).write.parquet(folder)
     late.select(*fact_cols).coalesce(1).write.mode("append").parquet(folder)
