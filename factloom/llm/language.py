@@ -12,7 +12,6 @@ words from labelled documents.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain
@@ -31,7 +30,6 @@ WORD_LETTERS = 16
 EPOCHS = 4
 KNOWN_WORDS = 150_000
 UNDETERMINED = "und"
-LETTER = re.compile(r"[^\W\d_]")
 
 
 def words_of(text: str) -> list[str]:
@@ -189,7 +187,7 @@ def training_words(documents: DataFrame, per_language: int = SAMPLE_DOCUMENTS, p
         for batch in batches:
             found = []
             for lang, text in zip(batch["lang"], batch["text"], strict=True):
-                words = [word for word in words_of(text) if LETTER.search(word)]
+                words = [word for word in words_of(text) if any(map(str.isalpha, word))]
                 found += [(lang, word) for word in words[:: max(1, -(-len(words) // per_document))]]
             yield pd.DataFrame(found, columns=["lang", "word"], dtype=object)
 
@@ -214,7 +212,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel | None) -> Dat
         known: dict[str, int] = {}
         sums = np.empty((0, len(model.languages) + 1 if model else 1), np.float32)
         for batch in batches:
-            texts = [text if model and text is not None and LETTER.search(text) else None for text in batch["text"]]
+            texts = [text if model and text is not None and any(map(str.isalpha, text)) else None for text in batch["text"]]
             languages, scores = [], []
             split = [words_of(text) if text else None for text in texts]
             new = [word for word in dict.fromkeys(chain.from_iterable(filter(None, split))) if word not in known]

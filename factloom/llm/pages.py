@@ -14,11 +14,11 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html import unescape
-from zlib import crc32
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from factloom.llm.storage import stored
 
@@ -41,21 +41,38 @@ ENDS |= dict.fromkeys("p div ul ol dl table h1 h2 h3 h4 h5 h6 section article bl
 SCOPE = frozenset("article aside body div footer header main nav ol section table td th ul".split())
 
 
+def mixed(content: str | int, before: int = 0) -> int:
+    """``before``, a hash of what came first, with a further piece of text or inner hash; 63 bits."""
+    piece = content.to_bytes(8, "little") if isinstance(content, int) else content.encode("utf-8", "surrogatepass")
+    return xxh64_intdigest(piece, before) >> 1
+
+
 class Element:
-    """An open element: its tag, what of it counts, and a running hash of its content."""
+    """An open element: its tag, what of it counts, and a running hash of its content.
+
+    ``out`` says that its text is left out, ``barred`` that its tag or one around it is the
+    reason.  ``named`` counts the elements around it, itself included, whose names speak
+    against them; an article inside them has that count as its ``article`` rank.
+    """
 
-    __slots__ = ("article", "content", "first_block", "out", "tag")
+    __slots__ = ("article", "barred", "content", "first_block", "named", "out", "tag")
 
-    def __init__(self, tag: str, out: bool, article: bool, first_block: int):
-        self.tag, self.out, self.article, self.first_block, self.content = tag, out, article, first_block, crc32(tag.encode())
+    def __init__(self, tag: str, first_block: int, out: bool = False, barred: bool = False, named: int = 0, article: int | None = None):
+        self.tag, self.first_block, self.out, self.barred, self.named, self.article = tag, first_block, out, barred, named, article
+        self.content = mixed(tag)
 
 
 def read_page(html: str) -> tuple[list[tuple[str, bool]], list[tuple[int, int, int]]]:
-    """Blocks of text with whether they belong to an article, and (hash, first block, end) of each element."""
-    blocks: list[tuple[str, bool]] = []
+    """Blocks of text with whether they belong to the article, and (hash, first block, end) of each element.
+
+    Names such as ``with-sidebar`` don't remove an article that has or is in such an
+    element.  Of several articles only those with the fewest such names count, which
+    leaves out comments that are articles of their own.
+    """
+    blocks: list[tuple[str, int | None]] = []
     elements: list[tuple[int, int, int]] = []
     text: list[str] = []
-    stack = [Element("", False, False, 0)]
+    stack = [Element("", 0)]
 
     def flush() -> None:
         if text:
@@ -68,7 +85,7 @@ def read_page(html: str) -> tuple[list[tuple[str, bool]], list[tuple[int, int, i
             if stack[-1].tag not in INLINE:
                 flush()
             done = stack.pop()
-            stack[-1].content = crc32(done.content.to_bytes(4, "little"), stack[-1].content)
+            stack[-1].content = mixed(done.content, stack[-1].content)
             if not done.out and done.tag not in INLINE and len(blocks) > done.first_block:
                 elements.append((done.content, done.first_block, len(blocks)))
 
@@ -77,7 +94,7 @@ def read_page(html: str) -> tuple[list[tuple[str, bool]], list[tuple[int, int, i
         match = MARKUP.search(html, at)
         piece = html[at : match.start() if match else len(html)]
         if piece:
-            stack[-1].content = crc32(piece.encode("utf-8", "surrogatepass"), stack[-1].content)
+            stack[-1].content = mixed(piece, stack[-1].content)
             if not stack[-1].out:
                 text.append(piece)
         if not match:
@@ -107,17 +124,23 @@ def read_page(html: str) -> tuple[list[tuple[str, bool]], list[tuple[int, int, i
         if tag in VOID:
             continue
         names = " ".join("".join(found) for found in NAMES.findall(attributes)).lower() if "=" in attributes else ""
-        out = stack[-1].out or tag in LEFT_OUT or (tag == "header" and not stack[-1].article) or (bool(names) and tag not in ("html", "body") and not LEFT_OUT_NAMES.isdisjoint(re.split(r"[\s_-]+", names)))
+        around = stack[-1]
+        named = bool(names) and tag not in ("html", "body") and not LEFT_OUT_NAMES.isdisjoint(re.split(r"[\s_-]+", names))
+        barred = around.barred or tag in LEFT_OUT or (tag == "header" and around.article is None)
+        begins = not barred and (tag in ("article", "main") or (not named and "main" in names.split()))
+        out = barred or (not begins and (around.out or named))
         if tag in VERBATIM:
             end = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(html, at)
             at = end.end() if end else len(html)
             continue
-        if out and not stack[-1].out and tag in INLINE:
+        if out and not around.out and tag in INLINE:
             text.append(" ")
-        stack.append(Element(tag, out, stack[-1].article or (not out and (tag in ("article", "main") or "main" in names.split())), len(blocks)))
+        ignored = around.named + named
+        stack.append(Element(tag, len(blocks), out, barred, ignored, ignored if begins else around.article))
     close(1)
     flush()
-    return blocks, elements
+    best = min((rank for _, rank in blocks if rank is not None), default=None)
+    return [(block, rank is not None and rank == best) for block, rank in blocks], elements
 
 
 def main_text(html: str | None, templates: set[int]) -> str:
@@ -133,14 +156,14 @@ def page_elements(html: str) -> set[tuple[int, int]]:
 
     For an element with a part of the article, the longest other block of the article stands for the page.
     """
-    page = crc32(html.encode("utf-8", "surrogatepass"))
+    page = mixed(html)
     blocks, elements = read_page(html)
     found = {(page, 0)}
     longest = sorted((n for n, (_, article) in enumerate(blocks) if article), key=lambda n: -len(blocks[n][0]))
     for content, first, end in elements:
         if any(article for _, article in blocks[first:end]):
             other = next((blocks[n][0] for n in longest if not first <= n < end), "")
-            found.add((crc32(other.encode("utf-8", "surrogatepass")), content))
+            found.add((mixed(other), content))
         else:
             found.add((page, content))
     return found

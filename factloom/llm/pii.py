@@ -68,7 +68,7 @@ def fixed_spans(text: str) -> dict[str, list[tuple[int, int]]]:
     """Spans (code points, end exclusive) of each fixed kind, leftmost first; failing matches are dropped."""
     cards = [m.span() for m in CARD.finditer(text) if 16 <= len(d := re.sub("[ -]", "", m[0])) <= 19 and passes_luhn(d)]
     phones = [m.span() for m in PHONE.finditer(text) if 8 <= sum(map(str.isdigit, m[0])) <= 15] if "+" in text else []
-    ips = [m.span() for m in IP.finditer(text) if all(int(part) <= 255 for part in m[0].split(".") if len(part.lstrip("0")) < 4) and max(len(part.lstrip("0")) for part in m[0].split(".")) < 4]
+    ips = [m.span() for m in IP.finditer(text) if all(len(part) < 4 and int(part or 0) <= 255 for part in [p.lstrip("0") for p in m[0].split(".")])]
     return {"email": email_spans(text), "ip": ips, "card": cards, "phone": phones}
 
 

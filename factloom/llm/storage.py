@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 import pandas as pd
 import pyarrow as pa
@@ -20,6 +22,26 @@ def shared_folder(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/factloom_llm/{label}-{uuid.uuid4().hex}"
 
 
+_noted: ContextVar[list[str] | None] = ContextVar("noted", default=None)
+
+
+@contextmanager
+def noting_stored(paths: list[str]) -> Iterator[None]:
+    """Add the folder of everything :func:`stored` meanwhile to ``paths``."""
+    token = _noted.set(paths)
+    try:
+        yield
+    finally:
+        _noted.reset(token)
+
+
+def discard(spark: SparkSession, paths: list[str]) -> None:
+    """Delete folders noted by :func:`noting_stored`, once nothing reads them any more, and empty the list."""
+    while paths:
+        path = spark._jvm.org.apache.hadoop.fs.Path(paths.pop())
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def stored(df: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
     """Write ``df`` to the shared folder and read it back.
 
@@ -27,6 +49,8 @@ def stored(df: DataFrame, label: str, partition_by: str | None = None) -> DataFr
     recomputation, and the planner knows their size.
     """
     path = shared_folder(df.sparkSession, label)
+    if (paths := _noted.get()) is not None:
+        paths.append(path)
     df.write.parquet(path, partitionBy=partition_by)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
@@ -52,6 +76,7 @@ def map_texts(df: DataFrame, function: Callable[[Iterator[pd.DataFrame]], Iterat
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for found in function(batch.to_pandas() for batch in small_batches(batches)):
-            yield from pa.Table.from_pandas(found, columns, preserve_index=False).combine_chunks().to_batches()
+            if len(found):
+                yield from pa.Table.from_pandas(found, columns, preserve_index=False).combine_chunks().to_batches()
 
     return df.mapInArrow(run, schema)

@@ -24,11 +24,13 @@ class WordEncoder:
     space, the ids of a text are those of its words one after the other, so
     repeated words come from a cache.  The cache has two generations: when the
     younger holds ``cache_chars`` characters it replaces the older, and words
-    still in use move back to the younger.
+    still in use move back to the younger.  With ``plain_text``, the names of special
+    tokens are text like any other.
     """
 
-    def __init__(self, path: str, cache_chars: int = 2_000_000):
+    def __init__(self, path: str, cache_chars: int = 2_000_000, plain_text: bool = False):
         self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.encode_special_tokens = plain_text
         self.cache_chars = cache_chars
         self.size = 0
         self.young: dict[str, bytes] = {}
@@ -49,9 +51,9 @@ class WordEncoder:
     def _learn(self, words: set[str]) -> None:
         """Add the ids of ``words`` to the younger generation.
 
-        A Latin word has the ids of its lower-case form, and one that ends in a
-        letter and a full stop or comma those of its stem and of the mark.  Words
-        of Latin letters alone skip the tokenizer's splitting and go to its model.
+        A word of Latin letters has the ids of its lower-case form, and one that a full
+        stop or comma follows also those of the mark.  Such words skip the tokenizer's
+        splitting and go to its model; all others go to the tokenizer as they are.
         """
         young, old = self.young, self.old
         stems = {}
@@ -59,8 +61,8 @@ class WordEncoder:
             if word in old:
                 young[word] = old[word]
             else:
-                stem = word.lower() if word and max(word) < "\u0100" else word
-                stems[word] = (stem[:-1], stem[-1]) if stem[-1:] in (".", ",") and stem[-2:-1].isalpha() else (stem, "")
+                stem, mark = (word[:-1], word[-1]) if word[-1:] in (".", ",") else (word, "")
+                stems[word] = (stem.lower(), mark) if stem.isalpha() and max(stem) < "\u0100" else (word, "")
             self.size += len(word)
         parts = {part for pair in stems.values() for part in pair}
         ids = {part: young[part] if part in young else old.get(part) for part in parts}
@@ -80,10 +82,10 @@ class WordEncoder:
 
 
 @lru_cache(maxsize=2)
-def word_encoder(path: str) -> WordEncoder:
+def word_encoder(path: str, plain_text: bool = False) -> WordEncoder:
     """The encoder of this Python process for a tokenizer file."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return WordEncoder(path)
+    return WordEncoder(path, plain_text=plain_text)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

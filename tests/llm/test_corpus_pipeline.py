@@ -2,7 +2,7 @@
 
 import random
 
-from corpus_pipeline import drop_exact_duplicates, drop_near_duplicates, keep_known_languages, mask_personal_data
+from corpus_pipeline import STAGES, drop_exact_duplicates, drop_near_duplicates, keep_known_languages, mask_personal_data
 
 DOCS = "doc_id long, text string, lang string, n_chars long"
 
@@ -34,3 +34,23 @@ def test_rows_that_repeat_an_id_are_handled_each(spark):
         assert sorted(text for _, text in found) == sorted(text for _, text in kept)
     masked = [(row["doc_id"], row["text"]) for row in mask_personal_data(spark, docs, "").collect()]
     assert sorted(masked) == sorted([*rows[:4], (3, "[email] writes"), (3, "write to [email]")])
+
+
+def test_stages_take_empty_tables_and_clashing_names(spark):
+    rows = [(1, "same text", "en", 9, 7, "x"), (2, "same text", "en", 9, 8, "y"), (3, None, None, 0, 9, None)]
+    docs = spark.createDataFrame(rows, f"{DOCS}, row int, `group` string")
+    for name, stage in STAGES:
+        for table in (docs, docs.limit(0)):
+            found = stage(spark, table, "")
+            count = found.count()
+            assert name == "packing" or found.columns == docs.columns
+            assert (count == 0) == (table is not docs), name
+    kept = drop_exact_duplicates(spark, docs, "").collect()
+    assert sorted((r["doc_id"], r["row"], r["group"]) for r in kept) == [(2, 8, "y"), (3, 9, None)]
+
+
+def test_stages_number_rows_of_files_alike(spark, tmp_path):
+    docs = spark.createDataFrame([(n % 7, f"text {n % 5}", "en", 6) for n in range(60)], DOCS)
+    docs.repartition(4).write.parquet(f"{tmp_path}/docs")
+    kept = drop_exact_duplicates(spark, spark.read.parquet(f"{tmp_path}/docs"), "").collect()
+    assert sorted((r["doc_id"], r["text"]) for r in kept) == [(6, f"text {n}") for n in range(5)]

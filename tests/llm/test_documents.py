@@ -2,6 +2,7 @@
 
 import difflib
 import random
+import re
 import zlib
 
 import numpy as np
@@ -131,6 +132,32 @@ def test_word_encoder_equals_the_tokenizer():
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_word_encoder_equals_the_tokenizer_on_mixed_texts():
+    path = tokenizer_file("word_bpe_49k.json")
+    tokenizer, encoder = Tokenizer.from_file(path), WordEncoder(path, cache_chars=500)
+    plain = WordEncoder(path, plain_text=True)
+    rng = random.Random(8)
+    pieces = ["<|endoftext|>", "<|ENDOFTEXT|>", "<|endo", "ftext|>", "İ", "ẞ", "é", "E\u0301", "½", "漢字", "'s", "'S", ".", ",", "-", "9", "\t", "\n", " ", " ", " ", "Wort", "naïve", "ÀB", "a", "\u200d"]
+    for _ in range(3000):
+        text = "".join(rng.choices(pieces, k=rng.randrange(1, 9)))
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
+        assert 49407 not in np.frombuffer(plain.encode(text), "<u4")
+
+
+def test_fixed_kinds_equal_their_patterns():
+    # Random made-up digits and addresses.
+    rng = random.Random(9)
+    address = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+    number = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+    texts = ["0" * 5000 + ".1.1.1", "1" * 5000 + ".1.1.1", "256.1.1.1 0255.0.00.1"]
+    texts += ["".join(rng.choices(["1", "25", "0", ".", "..", "@", "a", "b-", "%", " ", "256", "é"], k=rng.randrange(1, 30))) for _ in range(4000)]
+    for text in texts:
+        found = fixed_spans(text)
+        assert found["email"] == [m.span() for m in address.finditer(text)], text
+        small = [m.span() for m in number.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p.lstrip("0") or 0) <= 255 for p in m[0].split("."))]
+        assert found["ip"] == small, text
+
+
 def test_token_counts_across_blocks(spark, tmp_path):
     lengths = [3, 0, 25, 1, 9, 40]
     ids = [i for n in lengths for i in [*([5] * n), 9]] + [5, 5]

@@ -6,7 +6,7 @@ import numpy as np
 
 from factloom.llm import nearest
 from factloom.llm.nearest import hilbert_keys, nearest_neighbours
-from factloom.llm.pages import extract_main_text
+from factloom.llm.pages import extract_main_text, main_text
 from factloom.llm.subwords import MODEL, best_path, decode_pieces, document_pieces, encode_texts, piece_table
 from factloom.llm.tokens import tokenizer_file
 from factloom.llm.warc import archive_round_trip
@@ -74,6 +74,17 @@ def test_main_text_leaves_out_templates_inside_articles(spark):
     assert found == {n: f"Story {n} begins\nIt ends {n}" if n < 30 else "The same story\non all pages" for n in range(60)}
 
 
+def test_names_do_not_remove_an_article():
+    story = "<article><p>Story</p></article>"
+    comment = "<div id='comments'><article class='comment'><p>Nice!</p></article><article><p>Agreed</p></article></div>"
+    for html in (
+        f"<div class='content with-sidebar'>{story}</div>", f"<div class='content with-sidebar'><p>Teaser</p>{story}{comment}</div>",
+        "<main class='has-comments'><p>Story</p><div class='comments'>Nice!</div></main>", f"{story}{comment}", f"<nav>{story}</nav>{story}",
+        "<article class='promo'><p>Story</p></article>", f"<article><p>Story</p>{comment}</article>",
+    ):
+        assert main_text(html, set()) == "Story", html
+
+
 def test_archives_return_every_page(spark):
     long = "é" * 60
     html = {1: long, 2: long, 3: "short", 4: "short", 5: None, 6: "a\r\n\r\nb" * 50}
