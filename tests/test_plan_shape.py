@@ -30,6 +30,18 @@ def test_incremental_rows_hash_only_after_anti_join(spark, workspace, data_dir):
     assert "NestedLoop" not in text and "Cartesian" not in text
 
 
+def test_small_batch_does_not_shuffle_the_target(spark, workspace):
+    spec = LoadSpec(f"{workspace}.fact", ("k",), "sk", excluded=())
+    full_load(spark, spark.range(5000).selectExpr("id AS k", "id AS v"), spec)
+    spark.range(4990, 5010).selectExpr("id AS k", "id AS v").write.saveAsTable(f"{workspace}.batch")
+    rows, _ = incremental_rows(spark.table(f"{workspace}.batch"), spark.table(spec.target), spec)
+    lines = plan(rows).splitlines()
+    target = next(n for n, line in enumerate(lines) if "FileScan" in line and ".fact[" in line)
+    above = next(line for line in reversed(lines[:target]) if "Exchange" in line or "Join" in line)
+    assert "BroadcastHashJoin" in above and "LeftSemi" in above
+    assert rows.count() == 10
+
+
 def test_extract_window_filter_reaches_scan(spark, data_dir):
     contacts = spark.read.parquet(f"{data_dir}/sf0.001/service_contacts.parquet")
     queues = spark.read.parquet(f"{data_dir}/sf0.001/service_queues.parquet")
