@@ -1,52 +1,66 @@
 """SentencePiece encoding and decoding as relational operations.
 
-Every distinct word of the corpus is encoded once.  Its substrings of bounded
-length are exploded into rows and equi-joined to the piece table; the matches are
-the edges of the word's lattice.  Grouped by word, a fold over the word's positions
-keeps the best-scoring path to each, as the Viterbi algorithm does.  Very long words,
-such as whole texts without spaces, would make too many rows that repeat them; they
-are folded one by one with back-pointers, by the same rule.  Letters that no piece
-covers are spelled in byte pieces, so decoding returns every text exactly.
+Texts are dealt to partitions once; all that follows happens where they lie.  Every
+distinct word of a partition is encoded once: its substrings of bounded length are
+exploded into rows and equi-joined to the piece table, and the matches, grouped by
+word, are the edges of the word's lattice.  A fold over the edges finds the word's pieces
+as the model defines them:
+
+* Unigram models want the path with the best total score: the fold goes through the
+  positions and keeps the best path to each, as the Viterbi algorithm does.
+* Merge-based models join neighbouring pieces, best rank first, which no sum of scores
+  expresses: the fold takes the edges by rank and joins the two pieces that an edge spans
+  exactly.
+
+Words of more than ``WORD_LETTERS`` letters, such as texts without spaces, would need a state
+that every step copies; the same rules are applied to them in a Python function.
+Letters that no piece covers are spelled in byte pieces, so decoding returns every
+text exactly.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from math import log
+from collections.abc import Callable
+from heapq import heapify, heappop, heappush
+from math import ceil
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from factloom.llm.storage import map_texts, stored
 from factloom.llm.tokens import tokenizer_file
 
 SPACE = "▁"
-#: Longer words are folded one by one.
-WORD_LETTERS = 48
+#: Letters of the longest word whose boundaries fit the bits of one number.
+WORD_LETTERS = 60
+#: Characters of text in one partition, and the most partitions, which then grow instead.
+PARTITION_CHARS = 12_000_000
+MOST_PARTITIONS = 20_000
 #: Score of a letter spelled in bytes, below that of any path of pieces through a word.
 BYTES_SCORE = -1e9
 LEAST_LOG_PROBABILITY = -100
 MODEL = "piece_bpe_32k.model"
 
+# An edge of a merge-based lattice is one number: rank, start, length and piece id, 20 bits for ids and 6 for places.
+ID_BITS, PLACE_BITS = 20, 6
+NO_PIECE = (1 << ID_BITS) - 1
+
 
 def piece_table(spark: SparkSession, model_path: str) -> DataFrame:
-    """Pieces of a model: ``id``, ``piece``, ``score``, and ``byte`` for the pieces that spell one byte.
+    """Pieces of a model: ``id``, ``piece``, ``score``, ``rank``, and ``byte`` for the pieces that spell one byte.
 
-    Unigram models score pieces by log-probability.  Merge-based models number them
-    by rank instead, which Zipf's law turns into a log-probability.
+    Unigram models score pieces by log-probability and have no ``rank``.  Merge-based
+    models number them in the order in which they are merged; pieces that tie, as runs of
+    spaces do, are merged by id.
     """
     model = SentencePieceProcessor(model_file=model_path)
-    scores = [model.get_score(i) for i in range(model.get_piece_size())]
-    ranked = min(scores) < LEAST_LOG_PROBABILITY
-    rows = []
-    for i in range(model.get_piece_size()):
-        if model.is_byte(i):
-            rows.append((i, None, 0.0, int(model.id_to_piece(i)[1:-1], 16)))
-        elif not (model.is_control(i) or model.is_unknown(i) or model.is_unused(i)):
-            rows.append((i, model.id_to_piece(i), -log(2 - scores[i]) if ranked else scores[i], None))
-    return spark.createDataFrame(rows, "id int, piece string, score double, byte int")
+    plain = [i for i in range(model.get_piece_size()) if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))]
+    ordered = sorted(plain, key=lambda i: (-model.get_score(i), i))
+    ranks = {i: rank for rank, i in enumerate(ordered)} if model.get_score(ordered[-1]) < LEAST_LOG_PROBABILITY else {}
+    rows = [(i, model.id_to_piece(i), model.get_score(i), ranks.get(i), None) for i in plain]
+    rows += [(i, None, None, None, int(model.id_to_piece(i)[1:-1], 16)) for i in range(model.get_piece_size()) if model.is_byte(i)]
+    return spark.createDataFrame(rows, "id int, piece string, score double, rank int, byte int")
 
 
 def split_words(text: Column) -> Column:
@@ -55,77 +69,149 @@ def split_words(text: Column) -> Column:
     return F.regexp_extract_all(marked, F.lit(f"(?s){SPACE}++[^{SPACE}]*+"), F.lit(0))
 
 
-def best_path(word: str, vocabulary: dict[str, tuple[int, float]], spelled: dict[int, int], longest: int) -> list[int]:
-    """Piece ids of the best path through ``word``; of equal scores the longest last piece wins."""
-    scores, starts = [0.0], [0]
+def best_path(word: str, scores: dict[str, float], longest: int) -> list[str]:
+    """Pieces and uncovered letters on the path of best score through ``word``; of equal scores the longest last piece wins."""
+    best, starts = [0.0], [0]
     for end in range(1, len(word) + 1):
-        best, best_start = float("-inf"), end - 1
-        for start in range(max(0, end - longest), end):
-            found = vocabulary.get(word[start:end])
-            if found or start == end - 1:
-                score = scores[start] + (found[1] if found else BYTES_SCORE)
-                if score > best:
-                    best, best_start = score, start
-        scores.append(best)
-        starts.append(best_start)
-    ids, end = [], len(word)
+        reached = [(best[start] + scores.get(word[start:end], BYTES_SCORE), -start) for start in range(max(0, end - longest), end) if start == end - 1 or word[start:end] in scores]
+        score, start = max(reached)
+        best.append(score)
+        starts.append(-start)
+    parts, end = [], len(word)
     while end:
-        piece = word[starts[end] : end]
-        ids += [vocabulary[piece][0]] if piece in vocabulary else [spelled[b] for b in reversed(piece.encode())]
+        parts.append(word[starts[end] : end])
         end = starts[end]
-    return ids[::-1]
-
-
-def encode_long_words(words: DataFrame, pieces: DataFrame) -> DataFrame:
-    """``word`` and its piece ``ids``, in time and memory that grow with the length of a word only."""
+    return parts[::-1]
+
+
+def merged_pieces(word: str, ranks: dict[str, int]) -> list[str]:
+    """Pieces and uncovered letters of ``word`` once no two neighbours can be merged; the best rank goes first, then the leftmost."""
+    ends = list(range(1, len(word) + 1))
+    starts = list(range(-1, len(word)))  # of the piece before each place
+    waiting = [(ranks[word[i : i + 2]], i, i + 2) for i in range(len(word) - 1) if word[i : i + 2] in ranks]
+    heapify(waiting)
+    while waiting:
+        _, start, end = heappop(waiting)
+        middle = ends[start]
+        if not start < middle < end or middle == len(word) or ends[middle] != end:
+            continue
+        ends[start], ends[middle], starts[end] = end, 0, start
+        for left, right in ((starts[start], end), (start, ends[end] if end < len(word) else 0)):
+            if 0 <= left < right and word[left:right] in ranks:
+                heappush(waiting, (ranks[word[left:right]], left, right))
+    parts, start = [], 0
+    while start < len(word):
+        parts.append(word[start : ends[start]])
+        start = ends[start]
+    return parts
+
+
+def word_encoder(pieces: DataFrame) -> Callable[[str], list[int]]:
+    """A function from a word of any length to its piece ids."""
     rows = pieces.collect()
-    vocabulary = {row["piece"]: (row["id"], row["score"]) for row in rows if row["piece"] is not None}
+    ids = {row["piece"]: row["id"] for row in rows if row["piece"] is not None}
     spelled = {row["byte"]: row["id"] for row in rows if row["byte"] is not None}
-    longest = max(map(len, vocabulary))
+    ranks = {row["piece"]: row["rank"] for row in rows if row["rank"] is not None}
+    scores = {row["piece"]: row["score"] for row in rows if row["piece"] is not None}
+    longest = max(map(len, ids))
+
+    def encode(word: str) -> list[int]:
+        parts = merged_pieces(word, ranks) if ranks else best_path(word, scores, longest)
+        return [i for part in parts for i in ([ids[part]] if part in ids else [spelled[b] for b in part.encode()])]
+
+    return encode
+
+
+def _letter_speller(pieces: DataFrame) -> Callable[[Column], Column]:
+    """Expression for the byte pieces that spell a letter."""
+    spelled = {row["byte"]: row["id"] for row in pieces.where("byte IS NOT NULL").collect()}
+    byte_ids = F.array(*[F.lit(spelled.get(b)).cast("int") for b in range(256)])
 
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield batch.assign(ids=[best_path(word, vocabulary, spelled, longest) for word in batch["word"]])
+    def spell(letter: Column) -> Column:
+        digits = F.hex(F.encode(letter, "UTF-8"))
+        return F.transform(F.sequence(F.lit(1), F.length(digits), F.lit(2)), lambda at: F.element_at(byte_ids, F.conv(F.substring(digits, at, F.lit(2)), 16, 10).cast("int") + 1))
 
-    return map_texts(words.select("word"), encode, "word string, ids array<int>")
+    return spell
 
 
-def encode_words(words: DataFrame, pieces: DataFrame) -> DataFrame:
-    """``word`` and its piece ``ids`` for every row of ``words``, distinct words.
+def word_edges(words: DataFrame, pieces: DataFrame) -> DataFrame:
+    """The lattice of every row of ``words`` (``part``, ``word``): its substrings that are pieces, and all its letters.
 
     The piece table is broadcast: a model holds some ten thousand pieces, whatever the corpus.
-    Words are shuffled once, before they are exploded, so a word's edges meet where they arise.
     """
-    spelled = {row["byte"]: row["id"] for row in pieces.where("byte IS NOT NULL").collect()}
-    byte_ids = F.array(*[F.lit(spelled[b]) for b in range(256)])
-    vocabulary = pieces.where("piece IS NOT NULL").select("piece", "id", "score")
+    vocabulary = pieces.where("piece IS NOT NULL").select("piece", "id", "score", "rank")
     longest = vocabulary.agg(F.max(F.length("piece"))).first()[0]
-    starts = words.repartition("word").select("word", F.explode(F.sequence(F.lit(1), F.length("word"))).alias("start"))
-    lengths = F.sequence(F.lit(1), F.least(F.lit(longest), F.length("word") - F.col("start") + 1))
-    substrings = starts.select("word", "start", F.explode(lengths).alias("length")).withColumn("piece", F.substring("word", F.col("start"), F.col("length")))
-    found = substrings.join(F.broadcast(vocabulary), "piece", "left").where("id IS NOT NULL OR length = 1")
-    letter = F.hex(F.encode("piece", "UTF-8"))
-    octets = F.transform(F.sequence(F.lit(1), F.length(letter), F.lit(2)), lambda at: F.conv(F.substring(letter, at, F.lit(2)), 16, 10).cast("int"))
-    spelled_letter = F.transform(octets, lambda b: F.element_at(byte_ids, b + 1))
-    ids = F.when(F.col("id").isNotNull(), F.array("id")).otherwise(spelled_letter)
-    edge = F.struct((F.col("start") + F.col("length")).alias("end"), "start", F.coalesce("score", F.lit(BYTES_SCORE)).alias("score"), ids.alias("ids"))
-    lattice = found.groupBy("word").agg(F.sort_array(F.collect_list(edge)).alias("edges"))
+    starts = words.select("part", "word", F.explode(F.sequence(F.lit(0), F.length("word") - 1)).alias("start"))
+    lengths = F.sequence(F.lit(1), F.least(F.lit(longest), F.length("word") - F.col("start")))
+    substrings = starts.select("part", "word", "start", F.explode(lengths).alias("length")).withColumn("piece", F.substring("word", F.col("start") + 1, F.col("length")))
+    return substrings.join(F.broadcast(vocabulary), "piece", "left").where("id IS NOT NULL OR length = 1")
+
+
+def merge_words(edges: DataFrame, spell: Callable[[Column], Column]) -> DataFrame:
+    """``part``, ``word`` and piece ``ids`` by a merge-based model.
+
+    The fold's state is a number whose bits are the boundaries between pieces.  An edge merges
+    two pieces if both its ends are boundaries and exactly one lies between them.
+    """
+    bits = F.col("rank").cast("long")
+    for value, width in (("start", PLACE_BITS), ("length", PLACE_BITS), ("id", ID_BITS)):
+        bits = F.shiftleft(bits, width) + F.coalesce(value, F.lit(NO_PIECE))
+    lone = F.shiftleft(F.shiftleft(F.col("start").cast("long"), PLACE_BITS) + 1, ID_BITS) + NO_PIECE
+    lattice = edges.select("part", "word", F.coalesce(bits, lone).alias("edge")).groupBy("part", "word").agg(F.sort_array(F.collect_list("edge")).alias("edges"))
+    place = (1 << PLACE_BITS) - 1
 
+    def start(edge: Column) -> Column:
+        return F.shiftright(edge, ID_BITS + PLACE_BITS).bitwiseAND(place).cast("int")
+
+    def length(edge: Column) -> Column:
+        return F.shiftright(edge, ID_BITS).bitwiseAND(place).cast("int")
+
+    def piece(edge: Column) -> Column:
+        return edge.bitwiseAND(NO_PIECE).cast("int")
+
+    def power(exponent: Column) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("long"), exponent)
+
+    def spanned(boundaries: Column, edge: Column) -> Column:
+        """The boundaries from an edge's start to its end, the start as the lowest bit."""
+        return F.call_function("shiftright", boundaries, start(edge)).bitwiseAND(power(length(edge) + 1) - 1)
+
+    def merge(boundaries: Column, edge: Column) -> Column:
+        between = spanned(boundaries, edge) - power(length(edge)) - 1
+        one = (between > 0) & (between.bitwiseAND(1) == 0) & (between.bitwiseAND(between - 1) == 0)
+        return F.when(one, boundaries - F.call_function("shiftleft", between, start(edge))).otherwise(boundaries)
+
+    def pieces_between(boundaries: Column) -> Column:
+        chosen = F.filter("edges", lambda edge: spanned(boundaries, edge) == power(length(edge)) + 1)
+        return F.sort_array(F.transform(chosen, lambda edge: edge.bitwiseAND((1 << ID_BITS + 2 * PLACE_BITS) - 1)))
+
+    every = power(F.length("word") + 1) - 1
+    found = lattice.select("part", "word", F.aggregate("edges", every, merge, pieces_between).alias("chosen"))
+    plain = F.transform("chosen", piece)
+    with_bytes = F.flatten(F.transform("chosen", lambda edge: F.when(piece(edge) == NO_PIECE, spell(F.substring(F.col("word"), start(edge) + 1, F.lit(1)))).otherwise(F.array(piece(edge)))))
+    return found.select("part", "word", F.when(F.exists("chosen", lambda edge: piece(edge) == NO_PIECE), with_bytes).otherwise(plain).alias("ids"))
+
+
+def score_words(edges: DataFrame, spell: Callable[[Column], Column]) -> DataFrame:
+    """``part``, ``word`` and piece ``ids`` by a unigram model: those of the best path through the word."""
+    ids = F.when(F.col("id").isNotNull(), F.array("id")).otherwise(spell(F.col("piece")))
+    edge = F.struct((F.col("start") + F.col("length")).alias("end"), "start", F.coalesce("score", F.lit(BYTES_SCORE)).alias("score"), ids.alias("ids"))
+    lattice = edges.groupBy("part", "word").agg(F.sort_array(F.collect_list(edge)).alias("edges"))
     path = "struct<score: double, ids: array<int>>"
     begin = F.array(F.struct(F.lit(0.0).alias("score"), F.array().cast("array<int>").alias("ids")).cast(path))
 
     def follow(best: Column, edge: Column) -> Column:
-        """Take an edge; ``best[p]`` is the best path to position p + 1, and its last one is still open.
+        """Take an edge; ``best`` holds the best path to each position so far, and the last one is still open.
 
         Edges come by end and then by start, so of equal scores the longest last piece wins.
         """
-        before = F.element_at(best, edge["start"])
+        before = F.element_at(best, edge["start"] + 1)
         score = before["score"] + edge["score"]
         reached = F.array(F.struct(score.alias("score"), F.concat(before["ids"], edge["ids"]).alias("ids")).cast(path))
         better = score > F.element_at(best, -1)["score"]
-        return F.when(F.size(best) < edge["end"], F.concat(best, reached)).when(better, F.concat(F.slice(best, 1, edge["end"] - 1), reached)).otherwise(best)
+        return F.when(F.size(best) <= edge["end"], F.concat(best, reached)).when(better, F.concat(F.slice(best, 1, edge["end"]), reached)).otherwise(best)
 
-    return lattice.select("word", F.aggregate("edges", begin, follow, lambda best: F.element_at(best, -1)["ids"]).alias("ids"))
+    return lattice.select("part", "word", F.aggregate("edges", begin, follow, lambda best: F.element_at(best, -1)["ids"]).alias("ids"))
 
 
 def encode_texts(texts: DataFrame, pieces: DataFrame, keys: list[str]) -> DataFrame:
@@ -134,15 +220,29 @@ def encode_texts(texts: DataFrame, pieces: DataFrame, keys: list[str]) -> DataFr
     Returns ``keys``, ``ids`` and ``n_pieces``.  A NULL text gives no ids, an empty one
     only that of the leading space; rows that repeat their keys are encoded each.
     """
-    rows = stored(texts.select(*keys, "text").withColumn("row", F.monotonically_increasing_id()), "texts")
-    placed = rows.select("row", F.posexplode(split_words(F.col("text"))).alias("place", "word"))
-    words = stored(placed.select("word").distinct(), "distinct_words")
+    chars = texts.agg(F.sum(F.length("text"))).first()[0] or 0
+    parts = min(max(ceil(chars / PARTITION_CHARS), texts.sparkSession.sparkContext.defaultParallelism), MOST_PARTITIONS)
+    # Texts and words are read from the same shuffle: both need the columns that its partitions are made of.
+    part = F.coalesce(F.pmod(F.xxhash64(*keys, "text"), F.lit(parts)).cast("int"), F.lit(0))
+    dealt = texts.select(*keys, "text").repartitionById(parts, part).select(part.alias("part"), F.struct(*keys).alias("keys"), "text")
     is_long = F.length("word") > WORD_LETTERS
-    codes = stored(encode_words(words.where(~is_long), pieces).union(encode_long_words(words.where(is_long), pieces)), "words")
-    found = placed.join(codes, "word").groupBy("row").agg(F.sort_array(F.collect_list(F.struct("place", "ids"))).alias("parts"))
-    ids = F.flatten(F.transform("parts", lambda part: part["ids"]))
-    coded = rows.select("row", *keys).join(found, "row", "left").select(*keys, F.coalesce(ids, F.array().cast("array<int>")).alias("ids"))
-    return coded.withColumn("n_pieces", F.size("ids").cast("long"))
+    words = dealt.select("part", F.explode(split_words(F.col("text"))).alias("word")).where(~is_long).distinct()
+    fold = score_words if pieces.where("rank IS NOT NULL").isEmpty() else merge_words
+    codes = fold(word_edges(words, pieces), _letter_speller(pieces))
+
+    placed = dealt.withColumn("row", F.monotonically_increasing_id()).select("part", "row", "keys", F.posexplode_outer(split_words(F.col("text"))).alias("place", "word"))
+    coded = placed.join(codes, ["part", "word"], "left").select("part", "row", "keys", F.struct("place", "ids", F.when(is_long, F.col("word")).alias("long")).alias("code"))
+    found = coded.groupBy("part", "row").agg(F.first("keys").alias("keys"), F.sort_array(F.collect_list("code")).alias("codes"))
+    encode = word_encoder(pieces)
+
+    @F.pandas_udf("array<int>")
+    def with_long_words(codes: pd.Series) -> pd.Series:
+        return codes.map(lambda row: None if row is None else [i for code in row for i in (code["ids"] if code["long"] is None else encode(code["long"]))])
+
+    has_long = F.exists("codes", lambda code: code["long"].isNotNull())
+    in_python = with_long_words(F.when(has_long, F.col("codes")))
+    ids = F.coalesce(in_python, F.flatten(F.transform("codes", lambda code: F.coalesce(code["ids"], F.array().cast("array<int>")))))
+    return found.select("keys.*", ids.alias("ids")).withColumn("n_pieces", F.size("ids").cast("long"))
 
 
 def decode_pieces(coded: DataFrame, pieces: DataFrame) -> DataFrame:
@@ -161,4 +261,4 @@ def document_pieces(spark: SparkSession, source_dir: str) -> DataFrame:
     """Piece ids of every document of ``<source_dir>/documents.parquet``, and the text decoded from them."""
     pieces = piece_table(spark, tokenizer_file(MODEL))
     coded = encode_texts(spark.read.parquet(f"{source_dir}/documents.parquet"), pieces, ["doc_id"])
-    return decode_pieces(stored(coded, "pieces"), pieces)
+    return decode_pieces(coded, pieces)

@@ -1,13 +1,15 @@
 """Pages, archives, vectors and subwords, against brute force and round trips on rows made up for the tests."""
 
 import hashlib
+import random
 
 import numpy as np
+from sentencepiece import SentencePieceProcessor
 
 from factloom.llm import nearest
 from factloom.llm.nearest import hilbert_keys, nearest_neighbours
 from factloom.llm.pages import extract_main_text, main_text
-from factloom.llm.subwords import MODEL, best_path, decode_pieces, document_pieces, encode_texts, piece_table
+from factloom.llm.subwords import BYTES_SCORE, MODEL, SPACE, decode_pieces, document_pieces, encode_texts, piece_table
 from factloom.llm.tokens import tokenizer_file
 from factloom.llm.warc import archive_round_trip
 
@@ -111,13 +113,38 @@ def test_documents_are_encoded_and_decoded(spark, tmp_path):
     assert all(row["n_pieces"] == len(row["ids"]) > 0 for row in found)
 
 
-def test_subwords_take_the_best_path_through_long_words(spark):
+def test_subword_ids_equal_the_models_own(spark):
+    path = tokenizer_file(MODEL)
+    model, pieces = SentencePieceProcessor(model_file=path), piece_table(spark, path)
+    rng = random.Random(3)
+    parts = ["a", "th", "the", "ing", "e", " ", " ", "  ", "      ", "\n", "漢字", "😀", "é", "É", "x" * 70, "0", "12", ".", "http://", "tion", "information" * 9, "\t", SPACE]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(1, 14))) for _ in range(2000)] + ["Donaudampfschifffahrtsgesellschaft", " " * 100, "information" * 20_000]
+    found = encode_texts(spark.createDataFrame(list(enumerate(texts)), "part long, text string"), pieces, ["part"])
+    assert {row["part"]: row["ids"] for row in found.collect()} == {n: model.encode(text) for n, text in enumerate(texts)}
+
+
+def test_unigram_pieces_are_those_of_the_best_path(spark):
+    # A made-up model that lacks the letter "c" and whose scores don't tie.
+    plain = {SPACE: -3.0, "a": -2.1, "b": -2.3, "ab": -3.05, "ba": -3.9, "aba": -5.5, f"{SPACE}a": -4.2, "bb": -4.7}
+    rows = [(n, piece, score, None, None) for n, (piece, score) in enumerate(plain.items())] + [(100 + b, None, None, None, b) for b in range(256)]
+    pieces = spark.createDataFrame(rows, "id int, piece string, score double, rank int, byte int")
+    ids = {piece: n for n, piece in enumerate(plain)}
+
+    def best(word):
+        """Best score and pieces of all ways to cut ``word``."""
+        if not word:
+            return 0.0, []
+        ways = [(plain.get(word[:n], BYTES_SCORE), word[:n], best(word[n:])) for n in range(1, min(3, len(word)) + 1) if n == 1 or word[:n] in plain]
+        return max((score + rest[0], [ids.get(piece, 100 + ord(piece[0])), *rest[1]]) for score, piece, rest in ways)
+
+    rng = random.Random(4)
+    texts = ["".join(rng.choices("aabbc", k=rng.randrange(1, 10))) for _ in range(100)]
+    found = encode_texts(spark.createDataFrame(list(enumerate(texts)), "id long, text string"), pieces, ["id"]).collect()
+    assert {row["id"]: row["ids"] for row in found} == {n: best(SPACE + text)[1] for n, text in enumerate(texts)}
+    long = encode_texts(spark.createDataFrame([(1, "ab" * 40)], "id long, text string"), pieces, ["id"]).first()
+    assert long["ids"] == [ids[SPACE], *[ids["ab"]] * 40]
+
+
+def test_no_texts_give_no_subwords(spark):
     pieces = piece_table(spark, tokenizer_file(MODEL))
-    rows = pieces.collect()
-    vocabulary = {row["piece"]: (row["id"], row["score"]) for row in rows if row["piece"]}
-    spelled = {row["byte"]: row["id"] for row in rows if row["byte"] is not None}
-    texts = ["Donaudampfschifffahrtsgesellschaft", "internationalization" * 5, " " * 70 + "x", "漢字😀" * 30, "information" * 20_000]
-    found = encode_texts(spark.createDataFrame(list(enumerate(texts)), "id long, text string"), pieces, ["id"])
-    for row in found.collect():
-        assert row["ids"] == best_path("▁" + texts[row["id"]].replace(" ", "▁"), vocabulary, spelled, 16)
-    assert {row["id"]: row["text"] for row in decode_pieces(found, pieces).collect()} == dict(enumerate(texts))
+    assert encode_texts(spark.createDataFrame([], "id long, text string"), pieces, ["id"]).isEmpty()
