@@ -35,7 +35,7 @@ SPACE = "▁"
 #: Letters of the longest word whose boundaries fit the bits of one number.
 WORD_LETTERS = 60
 #: Characters of text in one partition, and the most partitions, which then grow instead.
-PARTITION_CHARS = 12_000_000
+PARTITION_CHARS = 3_000_000
 MOST_PARTITIONS = 20_000
 #: Score of a letter spelled in bytes, below that of any path of pieces through a word.
 BYTES_SCORE = -1e9
