@@ -84,8 +84,9 @@ def fingerprint_links(distinct: DataFrame, crowd: int = CROWD) -> DataFrame:
     """
     value = F.col("fingerprint")
     table = stored(distinct.select("fingerprint", F.explode(F.array(_half(value, True), _half(value, False))).alias("half")), "halves")
+    # Spark judges exploded rows by the size of what they come from and would send them all through the driver.
     around = F.transform(_flipped("fingerprint", 32, 64), lambda near: _half(near, True))
-    probes = distinct.select("fingerprint", F.explode(F.concat(around, F.array(_half(value, False)))).alias("half"))
+    probes = distinct.select("fingerprint", F.explode(F.concat(around, F.array(_half(value, False)))).alias("half")).hint("merge")
     crowded = stored(table.groupBy("half").count().where(F.col("count") > crowd).select("half"), "crowded_halves")
 
     found = table.join(crowded, "half", "left_anti").withColumnRenamed("fingerprint", "b").join(probes.withColumnRenamed("fingerprint", "a"), "half")
@@ -94,7 +95,7 @@ def fingerprint_links(distinct: DataFrame, crowd: int = CROWD) -> DataFrame:
 
     visitors = probes.join(crowded, "half", "left_semi").select("fingerprint").distinct()
     met = visitors.select("fingerprint", F.explode(_flipped("fingerprint", 0, 64)).alias("value"))
-    least = met.groupBy("value").agg(F.min("fingerprint").alias("a"), F.max("fingerprint").alias("most")).where("a < most").select("value", "a")
+    least = met.groupBy("value").agg(F.min("fingerprint").alias("a"), F.max("fingerprint").alias("most")).where("a < most").select("value", "a").hint("merge")
     return links.union(met.join(least, "value").where("a < fingerprint").select("a", F.col("fingerprint").alias("b"))).distinct()
 
 
@@ -111,9 +112,9 @@ def simhash_components(documents: DataFrame, words: int = SHINGLE_WORDS, crowd:
     distinct = stored(printed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct_fingerprints")
     classes = connected_components(fingerprint_links(distinct, crowd))
     labelled = distinct.join(classes.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
-    ids = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    ids = labelled.groupBy("component").agg(F.min("first_id").alias("component_id")).hint("merge")
     labels = stored(spread_join(labelled.select("component", "fingerprint"), ids, "component").select("fingerprint", "component_id"), "component_ids")
-    found = spread_join(printed, labels, "fingerprint", how="inner")
+    found = spread_join(printed, labels.hint("merge"), "fingerprint", how="inner")
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 

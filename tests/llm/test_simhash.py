@@ -68,6 +68,19 @@ def test_links_connect_what_brute_force_connects(spark, crowd):
     assert [values.index(label[v]) for v in values] == expected
 
 
+def test_exploded_fingerprints_are_never_broadcast(spark, tmp_path):
+    spark.range(3000).selectExpr("xxhash64(id) AS fingerprint").write.parquet(f"{tmp_path}/distinct")
+    links = fingerprint_links(spark.read.parquet(f"{tmp_path}/distinct"))
+    lines = [re.match(r"[\s:+|-]*", line).end() * " " + re.sub(r"^[\s:+|-]*", "", line) for line in links._jdf.queryExecution().executedPlan().toString().splitlines()]
+    depth = None
+    for line in lines:
+        indent = len(line) - len(line.lstrip())
+        depth = None if depth is not None and indent <= depth else depth
+        assert depth is None or "Generate" not in line
+        depth = indent if depth is None and "BroadcastExchange" in line else depth
+    assert any("Generate" in line for line in lines)
+
+
 def test_empty_table_and_long_texts(spark):
     assert simhash_components(spark.createDataFrame([], "doc_id long, text string")).collect() == []
     text = " ".join(str(n % 977) for n in range(150_000))
