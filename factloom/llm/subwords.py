@@ -1,50 +1,50 @@
-"""SentencePiece encoding and decoding as relational operations.
-
-Texts are dealt to partitions once; all that follows happens where they lie.  Every
-distinct word of a partition is encoded once: its substrings of bounded length are
-exploded into rows and equi-joined to the piece table, and the matches, grouped by
-word, are the edges of the word's lattice.  A fold over the edges finds the word's pieces
-as the model defines them:
-
-* Unigram models want the path with the best total score: the fold goes through the
-  positions and keeps the best path to each, as the Viterbi algorithm does.
-* Merge-based models join neighbouring pieces, best rank first, which no sum of scores
-  expresses: the fold takes the edges by rank and joins the two pieces that an edge spans
-  exactly.
-
-Words of more than ``WORD_LETTERS`` letters, such as texts without spaces, would need a state
-that every step copies; the same rules are applied to them in a Python function.
+"""SentencePiece encoding and decoding.
+
+Texts are encoded where they lie, so nothing is shuffled.  A task takes some million
+letters of text at a time and encodes every distinct word among them once, all words
+together, by the rules of the model:
+
+* Merge-based models join neighbouring pieces, best rank first.  Every round looks up the
+  neighbours in the table of pairs that form a piece, and merges the best pair of each word.
+* Unigram models want the path with the best total score: a fold goes through the
+  letters of a word and keeps the best path to each, as the Viterbi algorithm does.
+
+Words of more than ``WORD_LETTERS`` letters, such as texts without spaces, would need as many
+rounds as they have merges; the same rule is applied to them with a queue of pairs.
 Letters that no piece covers are spelled in byte pieces, so decoding returns every
 text exactly.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from heapq import heapify, heappop, heappush
-from math import ceil
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor
 
 from factloom.llm.tokens import tokenizer_file
 
 SPACE = "▁"
-#: Letters of the longest word whose boundaries fit the bits of one number.
+#: Letters of the longest word that is merged together with others.
 WORD_LETTERS = 60
-#: Characters of text in one partition, and the most partitions, which then grow instead.
-PARTITION_CHARS = 3_000_000
-MOST_PARTITIONS = 20_000
+#: Bytes of text whose distinct words are encoded together, if a single text isn't longer.
+BYTES_AT_ONCE = 8_000_000
 #: Score of a letter spelled in bytes, below that of any path of pieces through a word.
 BYTES_SCORE = -1e9
 LEAST_LOG_PROBABILITY = -100
 MODEL = "piece_bpe_32k.model"
 
-# An edge of a merge-based lattice is one number: rank, start, length and piece id, 20 bits for ids and 6 for places.
-ID_BITS, PLACE_BITS = 20, 6
-NO_PIECE = (1 << ID_BITS) - 1
+# A pair of neighbours is one number, with so many bits for the second; letters without a piece come after all pieces.
+PART_BITS = 31
+PLACE_BITS = 40
+PLACE = (1 << PLACE_BITS) - 1
+NO_RANK = np.iinfo(np.int64).max
 
 
 def piece_table(spark: SparkSession, model_path: str) -> DataFrame:
@@ -63,12 +63,6 @@ def piece_table(spark: SparkSession, model_path: str) -> DataFrame:
     return spark.createDataFrame(rows, "id int, piece string, score double, rank int, byte int")
 
 
-def split_words(text: Column) -> Column:
-    """A text's words, each with the spaces before it."""
-    marked = F.concat(F.lit(SPACE), F.replace(text, F.lit(" "), F.lit(SPACE)))
-    return F.regexp_extract_all(marked, F.lit(f"(?s){SPACE}++[^{SPACE}]*+"), F.lit(0))
-
-
 def best_path(word: str, scores: dict[str, float], longest: int) -> list[str]:
     """Pieces and uncovered letters on the path of best score through ``word``; of equal scores the longest last piece wins."""
     best, starts = [0.0], [0]
@@ -106,112 +100,140 @@ def merged_pieces(word: str, ranks: dict[str, int]) -> list[str]:
     return parts
 
 
-def word_encoder(pieces: DataFrame) -> Callable[[str], list[int]]:
-    """A function from a word of any length to its piece ids."""
-    rows = pieces.collect()
-    ids = {row["piece"]: row["id"] for row in rows if row["piece"] is not None}
-    spelled = {row["byte"]: row["id"] for row in rows if row["byte"] is not None}
-    ranks = {row["piece"]: row["rank"] for row in rows if row["rank"] is not None}
-    scores = {row["piece"]: row["score"] for row in rows if row["piece"] is not None}
-    longest = max(map(len, ids))
-
-    def encode(word: str) -> list[int]:
-        parts = merged_pieces(word, ranks) if ranks else best_path(word, scores, longest)
-        return [i for part in parts for i in ([ids[part]] if part in ids else [spelled[b] for b in part.encode()])]
-
-    return encode
-
-
-def _letter_speller(pieces: DataFrame) -> Callable[[Column], Column]:
-    """Expression for the byte pieces that spell a letter."""
-    spelled = {row["byte"]: row["id"] for row in pieces.where("byte IS NOT NULL").collect()}
-    byte_ids = F.array(*[F.lit(spelled.get(b)).cast("int") for b in range(256)])
-
-    def spell(letter: Column) -> Column:
-        digits = F.hex(F.encode(letter, "UTF-8"))
-        return F.transform(F.sequence(F.lit(1), F.length(digits), F.lit(2)), lambda at: F.element_at(byte_ids, F.conv(F.substring(digits, at, F.lit(2)), 16, 10).cast("int") + 1))
-
-    return spell
-
-
-def word_edges(words: DataFrame, pieces: DataFrame) -> DataFrame:
-    """The lattice of every row of ``words`` (``part``, ``word``): its substrings that are pieces, and all its letters.
-
-    The piece table is broadcast: a model holds some ten thousand pieces, whatever the corpus.
-    """
-    vocabulary = pieces.where("piece IS NOT NULL").select("piece", "id", "score", "rank")
-    longest = vocabulary.agg(F.max(F.length("piece"))).first()[0]
-    starts = words.select("part", "word", F.explode(F.sequence(F.lit(0), F.length("word") - 1)).alias("start"))
-    lengths = F.sequence(F.lit(1), F.least(F.lit(longest), F.length("word") - F.col("start")))
-    substrings = starts.select("part", "word", "start", F.explode(lengths).alias("length")).withColumn("piece", F.substring("word", F.col("start") + 1, F.col("length")))
-    return substrings.join(F.broadcast(vocabulary), "piece", "left").where("id IS NOT NULL OR length = 1")
-
-
-def merge_words(edges: DataFrame, spell: Callable[[Column], Column]) -> DataFrame:
-    """``part``, ``word`` and piece ``ids`` by a merge-based model.
-
-    The fold's state is a number whose bits are the boundaries between pieces.  An edge merges
-    two pieces if both its ends are boundaries and exactly one lies between them.
+class WordEncoder:
+    """Encodes many words at once, given the rows of a :func:`piece_table`."""
+
+    def __init__(self, rows: list):
+        self.ids = {row["piece"]: row["id"] for row in rows if row["piece"] is not None}
+        self.ranks = {row["piece"]: row["rank"] for row in rows if row["rank"] is not None}
+        self.scores = {row["piece"]: row["score"] for row in rows if row["piece"] is not None}
+        self.longest = max(map(len, self.ids))
+        self.unspelled = max(row["id"] for row in rows) + 1
+        self.spelled = np.full(256, -1, np.int64)
+        for row in rows:
+            if row["byte"] is not None:
+                self.spelled[row["byte"]] = row["id"]
+        self.letters = np.arange(0x110000) + self.unspelled
+        for piece, number in self.ids.items():
+            if len(piece) == 1:
+                self.letters[ord(piece)] = number
+        self._index_pairs()
+
+    def _part(self, part: str) -> int | None:
+        """Number of a piece, or of a letter without one."""
+        return self.ids.get(part, int(self.letters[ord(part)]) if len(part) == 1 else None)
+
+    def _index_pairs(self) -> None:
+        """Sorted pairs of parts that form a piece, the piece's rank, and its id by rank."""
+        pairs = []
+        for piece, rank in self.ranks.items():
+            for cut in range(1, len(piece)):
+                left, right = self._part(piece[:cut]), self._part(piece[cut:])
+                if left is not None and right is not None:
+                    pairs.append((left << PART_BITS | right, rank))
+        table = np.array(sorted(pairs), np.int64).reshape(-1, 2)
+        self.pairs, self.pair_ranks = np.append(table[:, 0], NO_RANK), np.append(table[:, 1], NO_RANK)
+        self.by_rank = np.array([self.ids[piece] for piece in sorted(self.ranks, key=self.ranks.get)], np.int64)
+
+    def _merge(self, parts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Merge the letters of words with these ``sizes``; a part stands at its first letter's place, -1 at the others."""
+        merged = np.full(len(parts), -1, np.int64)
+        places = np.arange(len(parts))
+        last = np.zeros(len(parts), bool)
+        last[np.cumsum(sizes) - 1] = True
+        # Rank of the pair that begins at each part, and its place, so that the leftmost of equal ranks comes first.
+        order = np.full(len(parts), NO_RANK)
+        order[~last] = self._order(parts, np.flatnonzero(~last), places)
+        now = places.copy()
+        starts = np.cumsum(sizes) - sizes
+        while len(parts):
+            best = np.minimum.reduceat(order, starts)
+            going = best < NO_RANK
+            widths = np.diff(np.append(starts, len(parts)))
+            keep = np.repeat(going, widths)
+            merged[places[~keep]] = parts[~keep]
+            best = best[going]
+            at = now[best & PLACE]
+            parts[at] = self.by_rank[best >> PLACE_BITS]
+            last[at] = last[at + 1]
+            keep[at + 1] = False
+            parts, places, last, order = parts[keep], places[keep], last[keep], order[keep]
+            now[places] = np.arange(len(parts))
+            widths = widths[going] - 1
+            starts = np.cumsum(widths) - widths
+            at = now[best & PLACE]
+            order[at] = NO_RANK
+            # The pairs that begin or end with the new piece.
+            changed = np.concatenate([at, at[at > 0] - 1])
+            changed = changed[~last[changed]]
+            order[changed] = self._order(parts, changed, places)
+        return merged
+
+    def _order(self, parts: np.ndarray, at: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """Rank and place of the pairs that begin at these parts; ``NO_RANK`` if they form no piece."""
+        pairs = parts[at] << PART_BITS | parts[at + 1]
+        rows = np.searchsorted(self.pairs, pairs)
+        return np.where(self.pairs[rows] == pairs, self.pair_ranks[rows] << PLACE_BITS | places[at], NO_RANK)
+
+    def _spell(self, parts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the parts of words that have ``sizes`` parts each, with byte pieces for letters without a piece, and their number by word."""
+        bare = parts >= self.unspelled
+        if not bare.any():
+            return parts, sizes
+        letters = parts[bare] - self.unspelled
+        width = np.ones(len(parts), np.int64)
+        width[bare] = 1 + (letters >= 0x80) + (letters >= 0x800) + (letters >= 0x10000)
+        ids = np.repeat(parts, width)
+        ids[np.repeat(bare, width)] = self.spelled[np.frombuffer(letters.astype("<u4").tobytes().decode("utf-32-le").encode(), np.uint8)]
+        ends = np.append(0, np.cumsum(width))[np.append(0, np.cumsum(sizes))]
+        return ids, np.diff(ends)
+
+    def _one_by_one(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = [merged_pieces(word, self.ranks) if self.ranks else best_path(word, self.scores, self.longest) for word in words]
+        return np.array([self._part(part) for parts in found for part in parts], np.int64), np.array([len(parts) for parts in found], np.int64)
+
+    def encode(self, words: pa.Array) -> pa.Array:
+        """The ids of every word, a list each; words aren't empty."""
+        sizes = pc.utf8_length(words).to_numpy().astype(np.int64)
+        short = (sizes <= WORD_LETTERS) & bool(self.ranks)
+        together = words.filter(pa.array(short))
+        text = pc.binary_join(pa.ListArray.from_arrays(pa.array([0, len(together)], pa.int32()), together), "")[0].as_py()
+        letters = np.frombuffer(text.encode("utf-32-le"), "<u4")
+        merged = self._merge(self.letters[letters], sizes[short])
+        counts = np.add.reduceat(merged >= 0, np.cumsum(sizes[short]) - sizes[short], dtype=np.int64) if short.any() else sizes[short]
+        parts, more = self._one_by_one(words.filter(pa.array(~short)).to_pylist())
+        ids, counts = self._spell(np.append(merged[merged >= 0], parts), np.append(counts, more))
+        lists = pa.ListArray.from_arrays(np.append(0, np.cumsum(counts)).astype(np.int32), pa.array(ids.astype(np.int32), mask=ids < 0))
+        # Long words were put last.
+        order = np.empty(len(words), np.int64)
+        order[np.append(np.flatnonzero(short), np.flatnonzero(~short))] = np.arange(len(words))
+        return lists if short.all() else lists.take(pa.array(order))
+
+
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts, each with the spaces before it, and where each text's words begin and end.
+
+    A text begins with one more space; NULL has no words.
     """
-    bits = F.col("rank").cast("long")
-    for value, width in (("start", PLACE_BITS), ("length", PLACE_BITS), ("id", ID_BITS)):
-        bits = F.shiftleft(bits, width) + F.coalesce(value, F.lit(NO_PIECE))
-    lone = F.shiftleft(F.shiftleft(F.col("start").cast("long"), PLACE_BITS) + 1, ID_BITS) + NO_PIECE
-    lattice = edges.select("part", "word", F.coalesce(bits, lone).alias("edge")).groupBy("part", "word").agg(F.sort_array(F.collect_list("edge")).alias("edges"))
-    place = (1 << PLACE_BITS) - 1
-
-    def start(edge: Column) -> Column:
-        return F.shiftright(edge, ID_BITS + PLACE_BITS).bitwiseAND(place).cast("int")
-
-    def length(edge: Column) -> Column:
-        return F.shiftright(edge, ID_BITS).bitwiseAND(place).cast("int")
-
-    def piece(edge: Column) -> Column:
-        return edge.bitwiseAND(NO_PIECE).cast("int")
-
-    def power(exponent: Column) -> Column:
-        return F.call_function("shiftleft", F.lit(1).cast("long"), exponent)
-
-    def spanned(boundaries: Column, edge: Column) -> Column:
-        """The boundaries from an edge's start to its end, the start as the lowest bit."""
-        return F.call_function("shiftright", boundaries, start(edge)).bitwiseAND(power(length(edge) + 1) - 1)
-
-    def merge(boundaries: Column, edge: Column) -> Column:
-        between = spanned(boundaries, edge) - power(length(edge)) - 1
-        one = (between > 0) & (between.bitwiseAND(1) == 0) & (between.bitwiseAND(between - 1) == 0)
-        return F.when(one, boundaries - F.call_function("shiftleft", between, start(edge))).otherwise(boundaries)
-
-    def pieces_between(boundaries: Column) -> Column:
-        chosen = F.filter("edges", lambda edge: spanned(boundaries, edge) == power(length(edge)) + 1)
-        return F.sort_array(F.transform(chosen, lambda edge: edge.bitwiseAND((1 << ID_BITS + 2 * PLACE_BITS) - 1)))
-
-    every = power(F.length("word") + 1) - 1
-    found = lattice.select("part", "word", F.aggregate("edges", every, merge, pieces_between).alias("chosen"))
-    plain = F.transform("chosen", piece)
-    with_bytes = F.flatten(F.transform("chosen", lambda edge: F.when(piece(edge) == NO_PIECE, spell(F.substring(F.col("word"), start(edge) + 1, F.lit(1)))).otherwise(F.array(piece(edge)))))
-    return found.select("part", "word", F.when(F.exists("chosen", lambda edge: piece(edge) == NO_PIECE), with_bytes).otherwise(plain).alias("ids"))
-
-
-def score_words(edges: DataFrame, spell: Callable[[Column], Column]) -> DataFrame:
-    """``part``, ``word`` and piece ``ids`` by a unigram model: those of the best path through the word."""
-    ids = F.when(F.col("id").isNotNull(), F.array("id")).otherwise(spell(F.col("piece")))
-    edge = F.struct((F.col("start") + F.col("length")).alias("end"), "start", F.coalesce("score", F.lit(BYTES_SCORE)).alias("score"), ids.alias("ids"))
-    lattice = edges.groupBy("part", "word").agg(F.sort_array(F.collect_list(edge)).alias("edges"))
-    path = "struct<score: double, ids: array<int>>"
-    begin = F.array(F.struct(F.lit(0.0).alias("score"), F.array().cast("array<int>").alias("ids")).cast(path))
-
-    def follow(best: Column, edge: Column) -> Column:
-        """Take an edge; ``best`` holds the best path to each position so far, and the last one is still open.
-
-        Edges come by end and then by start, so of equal scores the longest last piece wins.
-        """
-        before = F.element_at(best, edge["start"] + 1)
-        score = before["score"] + edge["score"]
-        reached = F.array(F.struct(score.alias("score"), F.concat(before["ids"], edge["ids"]).alias("ids")).cast(path))
-        better = score > F.element_at(best, -1)["score"]
-        return F.when(F.size(best) <= edge["end"], F.concat(best, reached)).when(better, F.concat(F.slice(best, 1, edge["end"]), reached)).otherwise(best)
-
-    return lattice.select("part", "word", F.aggregate("edges", begin, follow, lambda best: F.element_at(best, -1)["ids"]).alias("ids"))
+    spaced = pc.binary_join_element_wise("", texts, " ")
+    sizes = pc.fill_null(pc.binary_length(spaced), 0).to_numpy()
+    ends = np.cumsum(sizes, dtype=np.int64)
+    data = np.frombuffer(b"".join(spaced.drop_null().cast(pa.binary()).to_pylist()), np.uint8)
+    space = data == ord(" ")
+    begins = space.copy()
+    begins[1:] &= ~space[:-1]
+    begins[(ends - sizes)[sizes > 0]] = True
+    starts = np.flatnonzero(begins)
+    marks = pa.py_buffer(np.append(starts, len(data)).astype(np.int32))
+    return pa.StringArray.from_buffers(len(starts), marks, pa.py_buffer(data)), np.searchsorted(starts, np.append(0, ends))
+
+
+def cut_batch(batch: pa.RecordBatch, sizes: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Cut a batch, whose rows have ``sizes``, into parts of about ``BYTES_AT_ONCE``."""
+    group = np.cumsum(sizes, dtype=np.int64) // BYTES_AT_ONCE
+    cuts = np.append(np.flatnonzero(np.diff(group, prepend=-1)), batch.num_rows)
+    for start, end in zip(cuts[:-1], cuts[1:], strict=True):
+        yield batch.slice(start, end - start)
 
 
 def encode_texts(texts: DataFrame, pieces: DataFrame, keys: list[str]) -> DataFrame:
@@ -220,29 +242,22 @@ def encode_texts(texts: DataFrame, pieces: DataFrame, keys: list[str]) -> DataFr
     Returns ``keys``, ``ids`` and ``n_pieces``.  A NULL text gives no ids, an empty one
     only that of the leading space; rows that repeat their keys are encoded each.
     """
-    chars = texts.agg(F.sum(F.length("text"))).first()[0] or 0
-    parts = min(max(ceil(chars / PARTITION_CHARS), texts.sparkSession.sparkContext.defaultParallelism), MOST_PARTITIONS)
-    # Texts and words are read from the same shuffle: both need the columns that its partitions are made of.
-    part = F.coalesce(F.pmod(F.xxhash64(*keys, "text"), F.lit(parts)).cast("int"), F.lit(0))
-    dealt = texts.select(*keys, "text").repartitionById(parts, part).select(part.alias("part"), F.struct(*keys).alias("keys"), "text")
-    is_long = F.length("word") > WORD_LETTERS
-    words = dealt.select("part", F.explode(split_words(F.col("text"))).alias("word")).where(~is_long).distinct()
-    fold = score_words if pieces.where("rank IS NOT NULL").isEmpty() else merge_words
-    codes = fold(word_edges(words, pieces), _letter_speller(pieces))
-
-    placed = dealt.withColumn("row", F.monotonically_increasing_id()).select("part", "row", "keys", F.posexplode_outer(split_words(F.col("text"))).alias("place", "word"))
-    coded = placed.join(codes, ["part", "word"], "left").select("part", "row", "keys", F.struct("place", "ids", F.when(is_long, F.col("word")).alias("long")).alias("code"))
-    found = coded.groupBy("part", "row").agg(F.first("keys").alias("keys"), F.sort_array(F.collect_list("code")).alias("codes"))
-    encode = word_encoder(pieces)
-
-    @F.pandas_udf("array<int>")
-    def with_long_words(codes: pd.Series) -> pd.Series:
-        return codes.map(lambda row: None if row is None else [i for code in row for i in (code["ids"] if code["long"] is None else encode(code["long"]))])
-
-    has_long = F.exists("codes", lambda code: code["long"].isNotNull())
-    in_python = with_long_words(F.when(has_long, F.col("codes")))
-    ids = F.coalesce(in_python, F.flatten(F.transform("codes", lambda code: F.coalesce(code["ids"], F.array().cast("array<int>")))))
-    return found.select("keys.*", ids.alias("ids")).withColumn("n_pieces", F.size("ids").cast("long"))
+    rows = pieces.collect()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = WordEncoder([row.asDict() for row in rows])
+        for whole in batches:
+            for batch in cut_batch(whole, pc.fill_null(pc.binary_length(whole.column(len(keys))), 0).to_numpy()):
+                words, marks = split_words(batch.column(len(keys)))
+                distinct = words.dictionary_encode()
+                marked = pc.replace_substring(distinct.dictionary, " ", SPACE)
+                codes = encoder.encode(marked).take(distinct.indices)
+                ids = pa.ListArray.from_arrays(codes.offsets.take(pa.array(marks)), codes.values)
+                yield pa.RecordBatch.from_arrays([*batch.columns[: len(keys)], ids], [*keys, "ids"])
+
+    found = texts.select(*keys, F.replace("text", F.lit(SPACE), F.lit(" ")).alias("__text"))
+    schema = T.StructType([*found.schema.fields[:-1], T.StructField("ids", T.ArrayType(T.IntegerType()))])
+    return found.mapInArrow(run, schema).withColumn("n_pieces", F.size("ids").cast("long"))
 
 
 def decode_pieces(coded: DataFrame, pieces: DataFrame) -> DataFrame:

@@ -145,6 +145,13 @@ def test_unigram_pieces_are_those_of_the_best_path(spark):
     assert long["ids"] == [ids[SPACE], *[ids["ab"]] * 40]
 
 
+def test_subwords_are_encoded_where_texts_lie(spark):
+    pieces = piece_table(spark, tokenizer_file(MODEL))
+    coded = decode_pieces(encode_texts(spark.range(9).selectExpr("id", "string(id) AS text"), pieces, ["id"]), pieces)
+    plan = coded._jdf.queryExecution().executedPlan().toString()
+    assert not [step for step in ("Exchange", "Sort", "Generate", "Join") if step in plan]
+
+
 def test_no_texts_give_no_subwords(spark):
     pieces = piece_table(spark, tokenizer_file(MODEL))
     assert encode_texts(spark.createDataFrame([], "id long, text string"), pieces, ["id"]).isEmpty()
