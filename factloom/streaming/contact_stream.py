@@ -77,12 +77,12 @@ def contact_fact_stream_merge(spark: SparkSession, source_dir: str) -> DataFrame
     return spark.table(target)
 
 
-def contact_fact_stream_restart(spark: SparkSession, source_dir: str, contacts_path: str | None = None) -> DataFrame:
+def contact_fact_stream_restart(spark: SparkSession, source_dir: str, contacts_path: str | None = None, files_per_batch: int = 1) -> DataFrame:
     """Stop the streaming contact load after its first micro-batch, then restart it to the end."""
     _, target, checkpoint = _setup(spark, source_dir)
     contacts_path = contacts_path or f"{source_dir}/service_contacts.parquet"
     for stop_after_batches in (1, None):
-        run_contact_stream_append(spark, contacts_path, f"{source_dir}/service_queues.parquet", target, checkpoint, 1, stop_after_batches)
+        run_contact_stream_append(spark, contacts_path, f"{source_dir}/service_queues.parquet", target, checkpoint, files_per_batch, stop_after_batches)
     spark.catalog.refreshTable(target)
     return spark.table(target)
 
