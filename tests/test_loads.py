@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from factloom.plans.jobs import JobStatus, run_job
 from factloom.plans.loads import LoadSpec, full_load, incremental_load
-from factloom.sources.tables import SchemaMismatch, TableNotFound, overwrite_table, read_table
+from factloom.sources.tables import SchemaMismatch, Staging, TableNotFound, overwrite_table, read_table
 
 
 @pytest.fixture()
@@ -39,6 +39,28 @@ def test_incremental_load_appends_new_keys_and_null_keys_each_run(spark, workspa
     assert spark.table(name).count() == 1 + 4 + 2
 
 
+def test_large_batch_is_loaded_without_storing_it(spark, workspace, monkeypatch):
+    name = f"{workspace}.fact"
+    rows = spark.range(3000).selectExpr("concat('p', id % 2000) AS p", "IF(id % 100 = 7, NULL, 'C') AS ch", "CAST(id AS INT) AS v")
+    full_load(spark, rows.where("v % 2000 < 1900"), spec(name))
+    stored, write = {}, Staging.write
+
+    def counted(area, df, label="stage"):
+        table = write(area, df, label)
+        stored[label] = area.read(table).count()
+        return table
+
+    monkeypatch.setattr(Staging, "write", counted)
+    result = incremental_load(spark, rows, spec(name), staged_batch_rows=2999)
+    # New are p1900 to p1999, once each; one of them and 29 other rows have no channel.
+    assert (result.extracted_rows, result.written_rows) == (3000, 129)
+    assert stored == {"new_keys": 99, "increment": 129}
+    appended = spark.table(name).where("v BETWEEN 1900 AND 1999")
+    assert appended.count() == appended.select("v").distinct().count() == 100
+    keyed = rows.where("ch IS NOT NULL")
+    assert incremental_load(spark, keyed, spec(name), staged_batch_rows=0).skipped
+
+
 def test_incremental_load_skips_write_when_nothing_new(spark, workspace, batch):
     name = f"{workspace}.fact"
     keyed = batch.where("p IS NOT NULL AND ch IS NOT NULL")
